@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from codebridge.operators.counts import with_cardinality
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.positional import assert_unique_slugs
-from codebridge.plans import checks, classification, crosswalk, establishments, intensity, trade
+from codebridge.plans import checks, classification, crosswalk, establishments, intensity, publish, trade
+from codebridge.plans.derived import Built
 from codebridge.sources.sinks import QUARANTINED, read_outcome, write_split, write_table
 from codebridge.sources.tables import Tables
 from codebridge.workspace import new_run_folder
@@ -27,54 +28,6 @@ CHECKED_TABLES = (
 )
 
 
-class Built:
-    """The intermediate tables of one data folder, built on first use."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.t = Tables(spark, base_dir)
-        self._memo: dict[str, DataFrame] = {}
-
-    def _get(self, name, make):
-        if name not in self._memo:
-            self._memo[name] = make()
-        return self._memo[name]
-
-    @property
-    def spine(self) -> DataFrame:
-        return self._get("spine", lambda: classification.cnae_spine(self.t.cnae_long))
-
-    @property
-    def scnt_rows(self) -> DataFrame:
-        return self._get("scnt_rows", lambda: classification.scnt_code_rows(self.t.scnt_sheet))
-
-    @property
-    def pairs(self) -> DataFrame:
-        return self._get("pairs", lambda: classification.isic_cnae_pairs(self.t.isic_sheet))
-
-    @property
-    def graded(self) -> DataFrame:
-        return self._get(
-            "graded", lambda: intensity.isic_intensity_cardinality(self.t.ocde_sheet, self.pairs, ordered=False)
-        )
-
-    @property
-    def rule_table(self) -> DataFrame:
-        return self._get("rule_table", lambda: intensity.intensity_rule_table(self.t.cnae_wide, self.graded))
-
-    @property
-    def subclasses(self) -> DataFrame:
-        return self._get("subclasses", lambda: classification.known_subclasses(self.t.cnae_wide))
-
-    @property
-    def current(self) -> DataFrame:
-        return self._get("current", lambda: establishments.current_state(self.t.establishments))
-
-    @property
-    def ncm_map(self) -> DataFrame:
-        return self._get("ncm_map", lambda: classification.ncm_isic_map(self.t.ncm_list))
-
-
 def _published(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(write_table(df, new_run_folder(spark, label)))
 
@@ -379,3 +332,15 @@ def trade_unmapped_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_input_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return checks.duplicate_input_rows({name: t[name] for name in CHECKED_TABLES})
+
+
+# Publishing ---------------------------------------------------------------------
+
+
+def crosswalk_batch_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.run_crosswalk_batch(spark, base_dir, new_run_folder(spark, "crosswalk_batch_run"))
+
+
+def published_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = publish.export_text_tables(spark, base_dir, new_run_folder(spark, "published_csv_export"))
+    return publish.read_exported_vertical(spark, paths["vertical_crosswalk"])

@@ -22,6 +22,7 @@ from codebridge.functions.text import (
 from codebridge.operators.hierarchy import CNAE_LEVELS, explode_code_list, flag_codes, with_exact_levels, with_prefix_levels
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.positional import body_rows, header_cells
+from codebridge.sources.delimited import LATIN1, read_text_table
 from codebridge.sources.sheets import cell_columns, columns_by_header
 from codebridge.sources.tables import lower_names, trimmed
 
@@ -188,6 +189,12 @@ def ncm_isic_map(ncm_list: DataFrame) -> DataFrame:
     )
 
 
+def ncm_isic_map_from_text(spark, path: str, sep: str = ";", encoding: str = LATIN1) -> DataFrame:
+    """The product map read from a delimited text file, every column as text."""
+    cells = read_text_table(spark, path, ("co_ncm", "no_ncm_por", "co_isic_classe"), sep=sep, encoding=encoding)
+    return ncm_isic_map(cells)
+
+
 def nib_missions(nib_sheet: DataFrame) -> DataFrame:
     """Policy missions by activity subclass, cells trimmed."""
     return trimmed(lower_names(nib_sheet)).select("cnae_subclasse", "missao", "missao_descr", "sh4")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from codebridge.jobs import Built
+from codebridge.plans.derived import Built
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.state import latest_per_key
 from codebridge.plans import establishments, trade
