@@ -188,7 +188,7 @@ def crosswalk_fanout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def establishment_code_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return establishments.code_digits(b.t.establishments, b.subclasses)
+    return establishments.code_digits(b.t.establishments, b.small("subclasses"))
 
 
 def establishment_code_levels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,13 +205,13 @@ def code_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def code_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    checked = establishments.main_code_reason(b.t.establishments, b.subclasses)
+    checked = establishments.main_code_reason(b.t.establishments, b.small("subclasses"))
     return _quarantined(spark, checked, "code_quarantine", checked.columns)
 
 
 def secondary_code_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    checked = establishments.secondary_code_reason(b.t.establishments, b.subclasses)
+    checked = establishments.secondary_code_reason(b.t.establishments, b.small("subclasses"))
     return _quarantined(spark, checked, "secondary_code_quarantine", checked.columns)
 
 
@@ -221,43 +221,43 @@ def establishment_current_state(spark: SparkSession, base_dir: str) -> DataFrame
 
 def establishment_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.t.establishments), b.rule_table)
+    rows = establishments.attach_intensity(establishments.with_clean_code(b.t.establishments), b.small("rule_table"))
     return rows.select("est_id", "updated_at", "cnae_grupo", "ocde_class")
 
 
 def establishment_isic(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_isic(establishments.with_clean_code(b.t.establishments), b.pairs)
+    rows = establishments.attach_isic(establishments.with_clean_code(b.t.establishments), b.small("pairs"))
     return rows.select("est_id", "updated_at", "cnae_classe5", "isic", "isic_descr")
 
 
 def establishment_scnt_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_scnt_activity(establishments.with_clean_code(b.t.establishments), b.scnt_rows)
+    rows = establishments.attach_scnt_activity(establishments.with_clean_code(b.t.establishments), b.small("scnt_rows"))
     return rows.select("est_id", "updated_at", "scnt_level", "scnt_ativ", "scnt_ativ_obs")
 
 
 def establishment_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return establishments.establishment_crosswalk(b.t.establishments, b.scnt_rows, b.pairs, b.rule_table)
+    return establishments.establishment_crosswalk(b.t.establishments, b.small("scnt_rows"), b.small("pairs"), b.small("rule_table"))
 
 
 def establishments_by_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.rule_table)
+    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.small("rule_table"))
     return establishments.distinct_per_group(rows, ["uf", "ocde_class"])
 
 
 def openings_by_year_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.rule_table)
+    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.small("rule_table"))
     rows = rows.withColumn("opening_year", establishments.utc_year("data_inicio"))
     return establishments.distinct_per_group(rows, ["opening_year", "ocde_class"])
 
 
 def scnt_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_scnt_activity(establishments.with_clean_code(b.current), b.scnt_rows)
+    rows = establishments.attach_scnt_activity(establishments.with_clean_code(b.current), b.small("scnt_rows"))
     return establishments.distinct_per_group(rows, ["scnt_ativ"])
 
 
@@ -265,7 +265,7 @@ def establishment_secondary_intensity(spark: SparkSession, base_dir: str) -> Dat
     b = Built(spark, base_dir)
     codes = establishments.activity_codes_by_role(b.current)
     keyed = codes.withColumn("__grupo", F.substring("cnae", 1, 3))
-    rows = lookup_join(keyed, b.rule_table.select("cnae_grupo", "ocde_class"), [("__grupo", "cnae_grupo")], null_safe=False)
+    rows = lookup_join(keyed, b.small("rule_table").select("cnae_grupo", "ocde_class"), [("__grupo", "cnae_grupo")], null_safe=False)
     return rows.select("est_id", "role", "cnae", "ocde_class")
 
 
@@ -273,14 +273,14 @@ def establishment_ied_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     current = establishments.with_clean_code(b.current)
     keyed = current.withColumn("cnae_grupo", establishments.prefix_if_long("cnae", establishments.GROUP))
-    aliases = intensity.manufacturing_aliases(b.t.cnae_wide).select("cnae_grupo", "alias_1", "alias_2")
+    aliases = b.small("aliases").select("cnae_grupo", "alias_1", "alias_2")
     return lookup_join(keyed, aliases, "cnae_grupo", null_safe=False).select("est_id", "cnae_grupo", "alias_1", "alias_2")
 
 
 def nib_mission_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     current = establishments.with_clean_code(b.current)
-    missions = classification.nib_missions(b.t.nib_sheet).select("cnae_subclasse", "missao")
+    missions = b.small("missions").select("cnae_subclasse", "missao")
     return lookup_join(current, missions, [("cnae", "cnae_subclasse")], null_safe=False).select("est_id", "cnae", "missao")
 
 
@@ -294,7 +294,7 @@ def top_activity_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.t.establishments), b.rule_table)
+    rows = establishments.attach_intensity(establishments.with_clean_code(b.t.establishments), b.small("rule_table"))
     return rows.groupBy("ocde_class").agg(F.approx_count_distinct("est_id", 0.01).alias("n_est_approx"))
 
 
@@ -303,27 +303,27 @@ def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str)
 
 def trade_isic_class(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return trade.trade_isic_class(b.t.trade_flows, b.ncm_map)
+    return trade.trade_isic_class(b.t.trade_flows, b.small("products"))
 
 
 def trade_by_isic_division(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return trade.trade_by_isic_division(b.t.trade_flows, b.ncm_map)
+    return trade.trade_by_isic_division(b.t.trade_flows, b.small("product_classes"))
 
 
 def trade_intensity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return trade.trade_intensity_totals(b.t.trade_flows, b.ncm_map, b.t.ocde_sheet)
+    return trade.trade_intensity_totals(b.t.trade_flows, b.small("product_intensity"))
 
 
 def trade_value_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return trade.trade_value_median_approx(b.t.trade_flows, b.ncm_map, b.t.ocde_sheet)
+    return trade.trade_value_median_approx(b.t.trade_flows, b.small("product_intensity"))
 
 
 def trade_unmapped_products(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return trade.trade_unmapped_products(b.t.trade_flows, b.ncm_map)
+    return trade.trade_unmapped_products(b.t.trade_flows, b.small("product_usability"))
 
 
 # Load checks --------------------------------------------------------------------

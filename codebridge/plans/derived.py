@@ -1,16 +1,25 @@
 """Intermediate tables derived from one data folder, each built once per instance.
 
 Jobs that need, say, the ISIC pairs and the group rule table share one
-``Built`` so the same plan is not rebuilt for each use; Spark may still
-reuse a shuffle that two plans have in common.
+``Built`` so the same plan is not rebuilt for each use.
+
+``small(name)`` gives a derived code table ready to be joined with a large
+table: it is written once to the shared checkpoint folder and read back.
+That cuts its lineage, and Spark then plans the join from the table's real
+size on disk: a broadcast hash join while it is under
+``spark.sql.autoBroadcastJoinThreshold``, a sort-merge join beyond it. The
+estimate Spark would otherwise make for a table built by several joins is
+far too large, and the large table would be shuffled for nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codebridge.plans import classification, establishments, intensity
+from codebridge.plans import classification, establishments, intensity, trade
+from codebridge.sources.sinks import write_table
 from codebridge.sources.tables import Tables
+from codebridge.workspace import new_run_folder
 
 
 class Built:
@@ -26,6 +35,14 @@ class Built:
             self._memo[name] = make()
         return self._memo[name]
 
+    def small(self, name: str) -> DataFrame:
+        """The derived table ``name`` (a property of this class), written once and read back."""
+        key = f"small:{name}"
+        if key not in self._memo:
+            folder = write_table(getattr(self, name), new_run_folder(self.spark, f"lookup-{name}"))
+            self._memo[key] = self.spark.read.parquet(folder)
+        return self._memo[key]
+
     @property
     def spine(self) -> DataFrame:
         return self._get("spine", lambda: classification.cnae_spine(self.t.cnae_long))
@@ -59,3 +76,27 @@ class Built:
     @property
     def ncm_map(self) -> DataFrame:
         return self._get("ncm_map", lambda: classification.ncm_isic_map(self.t.ncm_list))
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products", lambda: trade.product_list(self.ncm_map))
+
+    @property
+    def product_classes(self) -> DataFrame:
+        return self._get("product_classes", lambda: trade.product_classes(self.ncm_map))
+
+    @property
+    def product_intensity(self) -> DataFrame:
+        return self._get("product_intensity", lambda: trade.product_intensity(self.ncm_map, self.t.ocde_sheet))
+
+    @property
+    def product_usability(self) -> DataFrame:
+        return self._get("product_usability", lambda: trade.product_usability(self.ncm_map))
+
+    @property
+    def aliases(self) -> DataFrame:
+        return self._get("aliases", lambda: intensity.manufacturing_aliases(self.t.cnae_wide))
+
+    @property
+    def missions(self) -> DataFrame:
+        return self._get("missions", lambda: classification.nib_missions(self.t.nib_sheet))

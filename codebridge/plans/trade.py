@@ -40,10 +40,18 @@ def product_classes(ncm_map: DataFrame) -> DataFrame:
     return ncm_map.select("ncm", "isic").distinct()
 
 
-def trade_isic_class(trade: DataFrame, ncm_map: DataFrame) -> DataFrame:
-    """Every trade record with the ISIC class of each product-list row of its code."""
+def product_usability(ncm_map: DataFrame) -> DataFrame:
+    """Per product code, whether some product-list row gives it an ISIC class."""
+    return ncm_map.where(F.col("ncm").isNotNull()).groupBy("ncm").agg(F.max(F.col("isic").isNotNull()).alias("usable"))
+
+
+def trade_isic_class(trade: DataFrame, products: DataFrame) -> DataFrame:
+    """Every trade record with the ISIC class of each product-list row of its code.
+
+    ``products`` is ``product_list`` of the product map.
+    """
     records = with_product_code(trade)
-    classed = lookup_join(records, product_list(ncm_map).select("ncm", "isic"), "ncm", null_safe=False)
+    classed = lookup_join(records, products.select("ncm", "isic"), "ncm", null_safe=False)
     return classed.select("co_ano", "co_mes", "fluxo", "ncm", "vl_fob", "isic")
 
 
@@ -74,16 +82,22 @@ def product_intensity(ncm_map: DataFrame, ocde_sheet: DataFrame) -> DataFrame:
     return class_intensity(product_classes(ncm_map), ocde_sheet)
 
 
-def classified_records(trade: DataFrame, ncm_map: DataFrame, ocde_sheet: DataFrame) -> DataFrame:
-    """Distinct trade records, each once per (ISIC class, intensity class) it gets."""
+def classified_records(trade: DataFrame, intensities: DataFrame) -> DataFrame:
+    """Distinct trade records, each once per (ISIC class, intensity class) it gets.
+
+    ``intensities`` is ``product_intensity`` of the product map.
+    """
     records = with_product_code(distinct_records(trade))
-    return lookup_join(records, product_intensity(ncm_map, ocde_sheet).select("ncm", "ocde_class"), "ncm", null_safe=False)
+    return lookup_join(records, intensities.select("ncm", "ocde_class"), "ncm", null_safe=False)
 
 
-def trade_by_isic_division(trade: DataFrame, ncm_map: DataFrame) -> DataFrame:
-    """Trade value and record count per year, flow and ISIC division of the product."""
+def trade_by_isic_division(trade: DataFrame, classes: DataFrame) -> DataFrame:
+    """Trade value and record count per year, flow and ISIC division of the product.
+
+    ``classes`` is ``product_classes`` of the product map.
+    """
     records = with_product_code(distinct_records(trade))
-    classed = lookup_join(records, product_classes(ncm_map), "ncm", null_safe=False)
+    classed = lookup_join(records, classes.select("ncm", "isic"), "ncm", null_safe=False)
     return classed.groupBy("co_ano", "fluxo", F.substring("isic", 1, 2).alias("isic_divisao")).agg(
         F.sum("vl_fob").alias("vl_fob_total"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -96,28 +110,28 @@ def totals_by_intensity(classified: DataFrame) -> DataFrame:
     )
 
 
-def trade_intensity_totals(trade: DataFrame, ncm_map: DataFrame, ocde_sheet: DataFrame) -> DataFrame:
-    return totals_by_intensity(classified_records(trade, ncm_map, ocde_sheet))
+def trade_intensity_totals(trade: DataFrame, intensities: DataFrame) -> DataFrame:
+    return totals_by_intensity(classified_records(trade, intensities))
 
 
-def trade_value_median_approx(trade: DataFrame, ncm_map: DataFrame, ocde_sheet: DataFrame) -> DataFrame:
+def trade_value_median_approx(trade: DataFrame, intensities: DataFrame) -> DataFrame:
     """Approximate median record value per flow and intensity class, with exact row counts."""
-    classified = classified_records(trade, ncm_map, ocde_sheet)
+    classified = classified_records(trade, intensities)
     return classified.groupBy("fluxo", "ocde_class").agg(
         F.percentile_approx("vl_fob", 0.5, PERCENTILE_ACCURACY).alias("vl_fob_median"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
-def trade_unmapped_products(trade: DataFrame, ncm_map: DataFrame) -> DataFrame:
+def trade_unmapped_products(trade: DataFrame, usability: DataFrame) -> DataFrame:
     """Traded product codes with no usable ISIC class, their record count and value.
 
-    Records are first aggregated per product code (partially, on each
-    partition), so only one row per code meets the product list.
+    ``usability`` is ``product_usability`` of the product map. Records are
+    first aggregated per product code (partially, on each partition), so only
+    one row per code meets the product list.
     """
     per_code = with_product_code(trade).groupBy("ncm").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("vl_fob").alias("vl_fob_total")
     )
-    usable = ncm_map.where(F.col("ncm").isNotNull()).groupBy("ncm").agg(F.max(F.col("isic").isNotNull()).alias("__usable"))
-    joined = lookup_join(per_code, usable, "ncm", null_safe=False)
-    reason = F.when(F.col("__usable").isNull(), "unknown").when(~F.col("__usable"), "no_isic")
+    joined = lookup_join(per_code, usability.select("ncm", "usable"), "ncm", null_safe=False)
+    reason = F.when(F.col("usable").isNull(), "unknown").when(~F.col("usable"), "no_isic")
     return joined.select("ncm", reason.alias("reason"), "n_rows", "vl_fob_total").where(F.col("reason").isNotNull())

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from codebridge.plans.derived import Built
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.state import latest_per_key
 from codebridge.plans import establishments, trade
-from codebridge.sources.sinks import write_table
+from codebridge.plans.derived import Built
 from codebridge.sources.tables import SCHEMAS
 from codebridge.workspace import new_run_folder
 
@@ -134,7 +133,7 @@ def establishment_stream_intensity(spark: SparkSession, base_dir: str) -> DataFr
     """Classify the change records as they arrive; return the appended output."""
     folder = new_run_folder(spark, "establishment_stream_intensity")
     built = Built(spark, base_dir)
-    rules = spark.read.parquet(write_table(built.rule_table.select("cnae_grupo", "ocde_class"), f"{folder}/rule_table"))
+    rules = built.small("rule_table").select("cnae_grupo", "ocde_class")
     records = read_table_stream(spark, base_dir, "establishments")
     start_intensity(records, rules, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/out")
@@ -144,8 +143,7 @@ def trade_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep trade totals by intensity class over the streamed loads; return the totals table."""
     folder = new_run_folder(spark, "trade_stream_totals")
     built = Built(spark, base_dir)
-    classes = trade.product_intensity(built.ncm_map, built.t.ocde_sheet).select("ncm", "ocde_class")
-    products = spark.read.parquet(write_table(classes, f"{folder}/product_classes"))
+    products = built.small("product_intensity").select("ncm", "ocde_class")
     records = read_table_stream(spark, base_dir, "trade_flows")
     start_trade_totals(records, products, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return read_trade_totals(spark, f"{folder}/table")
