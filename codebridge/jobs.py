@@ -132,6 +132,10 @@ def group_intensity_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return intensity.group_intensity_conflicts(Built(spark, base_dir).rule_table)
 
 
+def unclassified_manufacturing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intensity.unclassified_manufacturing_groups(Built(spark, base_dir).rule_table)
+
+
 def unmatched_ocde_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return intensity.unmatched_ocde_codes(b.t.ocde_sheet, b.pairs)
@@ -301,6 +305,10 @@ def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str)
 # Trade --------------------------------------------------------------------------
 
 
+def ncm_intensity_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Built(spark, base_dir).product_intensity.select("ncm", "isic", "ocde_class")
+
+
 def trade_isic_class(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return trade.trade_isic_class(b.t.trade_flows, b.small("products"))

@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codebridge.functions.rules import Rule, first_match
+from codebridge.functions.rules import Rule, first_failed_check, first_match
 from codebridge.functions.text import is_digits
-from codebridge.functions.rules import first_failed_check
 from codebridge.operators.counts import one_to_one_status, with_cardinality
 from codebridge.operators.joins import lookup_join
 from codebridge.plans.classification import manufacturing_groups
@@ -159,6 +158,14 @@ def group_intensity_conflicts(rule_table: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_rows") > 1)
 
 
+def unclassified_manufacturing_groups(rule_table: DataFrame) -> DataFrame:
+    """Manufacturing groups that no candidate rule gives an intensity class, with their row count."""
+    per_group = rule_table.groupBy(D, G).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(F.col("ocde_class").isNotNull()).alias("__classified")
+    )
+    return per_group.where(~F.col("__classified")).select(D, G, "n_rows")
+
+
 def unmatched_ocde_codes(ocde_sheet: DataFrame, pairs: DataFrame) -> DataFrame:
     """Intensity-sheet codes that no ISIC pair carries to a CNAE code, with their row counts."""
     counted = intensity_sheet(ocde_sheet).groupBy("isic", "ocde_class").agg(F.count(F.lit(1)).alias("n_rows"))
