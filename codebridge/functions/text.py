@@ -23,8 +23,9 @@ WHITESPACE_CHARS = "".join(
     ]
 )
 
-# The same set as a Java regex character class.
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The same set as a regex character class: the ASCII controls, next line and
+# the Unicode separators (category Z, every space character listed above).
+WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
 # Latin letters with a diacritic and the base letter each folds to, upper case
 # then lower case. Folding keeps the length of the text unchanged.

@@ -1,6 +1,6 @@
 -- ocde_sheet_check: DuckDB statement of what the query returns, over views named as the input tables.
 WITH
-ocde_c AS (SELECT nullif(regexp_replace(isic, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '') AS isic, nullif(regexp_replace(ocde_class, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '') AS ocde_class FROM ocde_sheet)
+ocde_c AS (SELECT nullif(regexp_replace(isic, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '') AS isic, nullif(regexp_replace(ocde_class, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '') AS ocde_class FROM ocde_sheet)
 SELECT isic, ocde_class, reason FROM (
   SELECT o.*, CASE
       WHEN NOT coalesce(regexp_full_match(isic, '[0-9]{1,4}'), false) THEN 'isic'

@@ -1,5 +1,5 @@
 -- secondary_activity_rows: DuckDB statement of what the query returns, over views named as the input tables.
 SELECT est_id, updated_at, NULL::INTEGER AS item_pos, NULL::VARCHAR AS cnae FROM establishments WHERE cnae_secundaria IS NULL
 UNION ALL
-SELECT est_id, updated_at, i::INTEGER AS item_pos, regexp_replace(regexp_split_to_array(cnae_secundaria, '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*,[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')[i], '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS cnae
-FROM establishments, range(1, len(regexp_split_to_array(cnae_secundaria, '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*,[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')) + 1) AS r(i) WHERE cnae_secundaria IS NOT NULL
+SELECT est_id, updated_at, i::INTEGER AS item_pos, regexp_replace(regexp_split_to_array(cnae_secundaria, '[\t\n\x0B\f\r\x{85}\p{Z}]*,[\t\n\x0B\f\r\x{85}\p{Z}]*')[i], '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS cnae
+FROM establishments, range(1, len(regexp_split_to_array(cnae_secundaria, '[\t\n\x0B\f\r\x{85}\p{Z}]*,[\t\n\x0B\f\r\x{85}\p{Z}]*')) + 1) AS r(i) WHERE cnae_secundaria IS NOT NULL
