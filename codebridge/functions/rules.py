@@ -37,16 +37,6 @@ def first_match(rules: Sequence[Rule], default: str | None = None) -> Column:
     return expr.otherwise(F.lit(default).cast("string"))
 
 
-def first_matching_rule_index(rules: Sequence[Rule]) -> Column:
-    """The 1-based position of the first rule that matches, null when none does."""
-    if not rules:
-        return F.lit(None).cast("int")
-    expr = F.when(rules[0].condition(), F.lit(1))
-    for i, rule in enumerate(rules[1:], start=2):
-        expr = expr.when(rule.condition(), F.lit(i))
-    return expr
-
-
 def first_failed_check(checks: Sequence[tuple[str, Column]]) -> Column:
     """The name of the first check whose predicate is not true, else null.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from codebridge.functions.rules import Rule, first_failed_check, first_match
 from codebridge.functions.text import is_digits
 from codebridge.operators.counts import one_to_one_status, with_cardinality
-from codebridge.operators.joins import lookup_join
+from codebridge.operators.joins import lookup_join, natural_lookup
 from codebridge.plans.classification import manufacturing_groups
 from codebridge.sources.tables import trimmed
 
@@ -126,8 +126,9 @@ def intensity_rule_table(cnae_wide: DataFrame, graded_pairs: DataFrame) -> DataF
     resolved = imputed.withColumn(
         "ocde_class", F.coalesce("regra_tipica_grupo", "regra_tipica_divisao", "regra_atipica")
     )
+    # The aliases share only the group code with the resolved rows.
     aliases = manufacturing_aliases(cnae_wide).select(G, "alias_1", "alias_2")
-    labelled = lookup_join(resolved, aliases, G)
+    labelled = natural_lookup(resolved, aliases)
     return labelled.select(
         D, G, "cnae_grupo_descr", "regra_tipica_grupo", "regra_tipica_divisao", "regra_atipica",
         "ocde_class", "alias_1", "alias_2",

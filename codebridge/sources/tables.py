@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codebridge.functions.text import clean_cell
@@ -139,7 +138,3 @@ class Tables:
     def cleaned(self, name: str) -> DataFrame:
         """The input with every text cell trimmed and empty cells null."""
         return trimmed(self[name])
-
-
-def literal_column(value, dtype: str = "string"):
-    return F.lit(value).cast(dtype)
