@@ -204,7 +204,8 @@ def secondary_activity_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def code_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return establishments.code_row_counts(Tables(spark, base_dir).establishments)
+    b = Built(spark, base_dir)
+    return establishments.code_row_counts(b.t.establishments, stage=lambda counts: b.stage(counts, "code_counts"))
 
 
 def code_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ would turn into a straggler. Null keys form one group, as in a lookup.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,23 @@ from pyspark.sql import functions as F
 from codebridge.operators.joins import lookup_join
 
 
-def with_group_count(df: DataFrame, keys: str | Sequence[str], name: str) -> DataFrame:
-    """Append ``name``: the number of rows of ``df`` sharing this row's key."""
+def with_group_count(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    name: str,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Append ``name``: the number of rows of ``df`` sharing this row's key.
+
+    ``stage``, when given, materializes the per-key counts (for instance
+    writes and reads them back) before the join, so the join is planned from
+    their real size: a broadcast when there are few keys, and the rows are
+    then never shuffled.
+    """
     key_list = [keys] if isinstance(keys, str) else list(keys)
     counts = df.groupBy(*key_list).agg(F.count(F.lit(1)).alias(name))
+    if stage is not None:
+        counts = stage(counts)
     return lookup_join(df, counts, key_list, null_safe=True)
 
 

@@ -35,12 +35,15 @@ class Built:
             self._memo[name] = make()
         return self._memo[name]
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a fresh folder of the checkpoint folder and read it back."""
+        return self.spark.read.parquet(write_table(df, new_run_folder(self.spark, label)))
+
     def small(self, name: str) -> DataFrame:
         """The derived table ``name`` (a property of this class), written once and read back."""
         key = f"small:{name}"
         if key not in self._memo:
-            folder = write_table(getattr(self, name), new_run_folder(self.spark, f"lookup-{name}"))
-            self._memo[key] = self.spark.read.parquet(folder)
+            self._memo[key] = self.stage(getattr(self, name), f"lookup-{name}")
         return self._memo[key]
 
     @property

@@ -55,10 +55,14 @@ def code_levels(records: DataFrame) -> DataFrame:
     )
 
 
-def code_row_counts(records: DataFrame) -> DataFrame:
-    """Every record with the number of records sharing its clean code (nulls one group)."""
+def code_row_counts(records: DataFrame, stage=None) -> DataFrame:
+    """Every record with the number of records sharing its clean code (nulls one group).
+
+    ``stage`` materializes the per-code counts before they are joined back
+    (see ``with_group_count``); codes are few, so the join is a broadcast.
+    """
     cleaned = with_clean_code(records).select("est_id", "updated_at", "cnae")
-    return with_group_count(cleaned, "cnae", "n_same_code")
+    return with_group_count(cleaned, "cnae", "n_same_code", stage=stage)
 
 
 def main_code_reason(records: DataFrame, subclasses: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ LOOKUP_JOBS = [
     "establishment_scnt_activity",
     "establishment_crosswalk",
     "establishment_code_digits",
+    "code_row_counts",
+    "code_quarantine",
     "trade_isic_class",
     "trade_intensity_totals",
     "trade_by_isic_division",
