@@ -18,7 +18,6 @@ LOOKUP_JOBS = [
     "establishment_crosswalk",
     "establishment_code_digits",
     "code_row_counts",
-    "code_quarantine",
     "trade_isic_class",
     "trade_intensity_totals",
     "trade_by_isic_division",
