@@ -70,13 +70,14 @@ def fold_accents(c: Column | str) -> Column:
 def sentence_case(c: Column | str) -> Column:
     """Lower-case the text, then upper-case the first letter of each sentence.
 
-    A sentence starts at the beginning of the text and at the first character
-    after ``.``, ``!`` or ``?`` followed by white space. The text is split at
-    those boundaries, each piece gets its first non-blank character upper-cased
-    and the pieces are joined again, all with built-in array functions.
+    A sentence starts at the beginning of the text and after ``.``, ``!`` or
+    ``?`` followed by white space; its first letter is the first character of
+    Unicode category L from there on (digits and punctuation are skipped). The
+    text is split at those boundaries, each piece gets its first letter
+    upper-cased and the pieces are joined again, all with built-in functions.
     """
     pieces = F.split(F.lower(col_of(c)), rf"(?<=[.!?])(?={WHITESPACE_CLASS})")
-    pattern = rf"(?s)^({WHITESPACE_CLASS}*)(.?)(.*)$"
+    pattern = r"(?s)^(\P{L}*)(\p{L}?)(.*)$"
 
     def capitalise(piece: Column) -> Column:
         return F.concat(
