@@ -37,11 +37,16 @@ TOTALS_KEYS = ("co_ano", "fluxo", "ocde_class")
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` under ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the table ``<folder>/<name>.parquet`` with its declared schema.
+
+    The table may be one file or a folder of part files. The file stream
+    source accepts only folders or glob patterns, so the path is given as a
+    glob (a one-character class) that matches exactly the table's name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_writer=None, path: str | None = None, available_now: bool = True) -> StreamingQuery:
