@@ -3,7 +3,9 @@
 Adaptive execution re-plans joins and shuffle partitions from real sizes at
 run time: it turns a sort-merge join into a broadcast join when one side
 proves small, coalesces small shuffle partitions and splits skewed ones.
-Timestamps are read and written in UTC.
+The broadcast bound is stated explicitly: code tables the jobs write and read
+back are broadcast only while their size on disk is under it, and joined by
+sort-merge beyond it. Timestamps are read and written in UTC.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
