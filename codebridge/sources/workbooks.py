@@ -80,44 +80,72 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return shared[int(text)] if kind == "s" else text
 
 
-def decode_workbook(name: str, content: bytes, n_cells: int) -> list[tuple]:
-    """Rows of the first sheet of one workbook: (file, row, c1..cN)."""
+def iter_workbook_rows(name: str, content: bytes, n_cells: int) -> Iterator[tuple]:
+    """Rows of the first sheet of one workbook: (file, row, c1..cN), streamed.
+
+    The sheet is parsed incrementally and each row element is cleared once
+    read, so memory holds the shared strings and one row, not the sheet.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
-        sheet = zf.read(_first_sheet_path(zf))
-    rows = []
-    next_row = 1
-    for row in ElementTree.fromstring(sheet).iter(f"{{{MAIN_NS}}}row"):
-        row_number = int(row.get("r") or next_row)
-        next_row = row_number + 1
-        cells: list[str | None] = [None] * n_cells
-        next_col = 1
-        for cell in row.findall(f"{{{MAIN_NS}}}c"):
-            ref = _CELL_REF.match(cell.get("r") or "")
-            col = _column_index(ref.group(1)) if ref else next_col
-            next_col = col + 1
-            if col <= n_cells:
-                cells[col - 1] = _cell_text(cell, shared)
-        if any(v is not None for v in cells):
-            rows.append((name, row_number, *cells))
-    return rows
-
-
-def _decoder(n_cells: int):
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            next_row = 1
+            for _, row in ElementTree.iterparse(sheet, events=("end",)):
+                if row.tag != f"{{{MAIN_NS}}}row":
+                    continue
+                row_number = int(row.get("r") or next_row)
+                next_row = row_number + 1
+                cells: list[str | None] = [None] * n_cells
+                next_col = 1
+                for cell in row.findall(f"{{{MAIN_NS}}}c"):
+                    ref = _CELL_REF.match(cell.get("r") or "")
+                    col = _column_index(ref.group(1)) if ref else next_col
+                    next_col = col + 1
+                    if col <= n_cells:
+                        cells[col - 1] = _cell_text(cell, shared)
+                row.clear()
+                if any(v is not None for v in cells):
+                    yield (name, row_number, *cells)
+
+
+def decode_workbook(name: str, content: bytes, n_cells: int) -> list[tuple]:
+    """All rows of ``iter_workbook_rows`` as a list."""
+    return list(iter_workbook_rows(name, content, n_cells))
+
+
+def _decoder(n_cells: int, chunk_rows: int):
     columns = ["_file", "_row", *[f"c{i}" for i in range(1, n_cells + 1)]]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=columns)
+        out["_row"] = out["_row"].astype("int64")
+        return out
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_workbook(posixpath.basename(path), bytes(content), n_cells)
-                frame = pd.DataFrame(rows, columns=columns)
-                frame["_row"] = frame["_row"].astype("int64")
-                yield frame
+                rows: list[tuple] = []
+                for row in iter_workbook_rows(posixpath.basename(path), bytes(content), n_cells):
+                    rows.append(row)
+                    if len(rows) >= chunk_rows:
+                        yield frame(rows)
+                        rows = []
+                if rows:
+                    yield frame(rows)
 
     return decode
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, n_cells: int = 6, file_glob: str = "*.xls*") -> DataFrame:
-    """Every sheet row with a value in the first sheet of each workbook in ``folder``."""
+def read_workbook_folder(
+    spark: SparkSession,
+    folder: str,
+    n_cells: int = 6,
+    file_glob: str = "*.xls*",
+    chunk_rows: int = 50_000,
+) -> DataFrame:
+    """Every sheet row with a value in the first sheet of each workbook in ``folder``.
+
+    Decoded rows leave the Python worker in chunks of at most ``chunk_rows``.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("path", "content")
-    return files.mapInPandas(_decoder(n_cells), workbook_schema(n_cells))
+    return files.mapInPandas(_decoder(n_cells, chunk_rows), workbook_schema(n_cells))

@@ -134,3 +134,12 @@ def test_export_keeps_leading_zeros_and_accents(spark, inputs_copy, tmp_path):
     horizontal = read_written_text_table(spark, paths["horizontal_crosswalk"], ["cnae_secao", "cnae_secao_descr", "cnae_divisao"])
     divisions = [r.cnae_divisao for r in horizontal.where(F.col("cnae_divisao").startswith("0")).limit(1).collect()]
     assert divisions and divisions[0].startswith("0")
+
+
+def test_workbook_rows_leave_in_chunks(spark, tmp_path):
+    folder = tmp_path / "chunks"
+    folder.mkdir()
+    rows = "".join(f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t>v{i}</t></is></c></row>' for i in range(1, 8))
+    _workbook(folder / "longa.xlsx", rows)
+    got = read_workbook_folder(spark, str(folder), n_cells=1, chunk_rows=3).collect()
+    assert sorted((r._row, r.c1) for r in got) == [(i, f"v{i}") for i in range(1, 8)]
