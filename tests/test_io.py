@@ -131,9 +131,11 @@ def test_batch_fails_on_a_missing_column_before_writing(spark, inputs_copy, tmp_
 
 def test_export_keeps_leading_zeros_and_accents(spark, inputs_copy, tmp_path):
     paths = publish.export_text_tables(spark, str(inputs_copy), str(tmp_path / "csv"))
-    horizontal = read_written_text_table(spark, paths["horizontal_crosswalk"], ["cnae_secao", "cnae_secao_descr", "cnae_divisao"])
-    divisions = [r.cnae_divisao for r in horizontal.where(F.col("cnae_divisao").startswith("0")).limit(1).collect()]
-    assert divisions and divisions[0].startswith("0")
+    source = classification.horizontal_hierarchy(spark.read.parquet(str(inputs_copy / "cnae_wide.parquet")))
+    back = read_written_text_table(spark, paths["horizontal_crosswalk"], source.columns)
+    assert sorted(back.collect(), key=str) == sorted(source.collect(), key=str)
+    assert back.where(F.col("cnae_divisao").startswith("0")).count() > 0
+    assert back.where(F.col("cnae_grupo_descr").rlike("[ÁÂÃÇÉÊÍÓÔÕÚáâãçéêíóôõú]")).count() > 0
 
 
 def test_workbook_rows_leave_in_chunks(spark, tmp_path):
