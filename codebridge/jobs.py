@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codebridge.operators.counts import with_cardinality
-from codebridge.operators.joins import lookup_join
 from codebridge.operators.positional import assert_unique_slugs
 from codebridge.plans import checks, classification, crosswalk, establishments, intensity, publish, trade
 from codebridge.plans.derived import Built
@@ -268,25 +267,19 @@ def scnt_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def establishment_secondary_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    codes = establishments.activity_codes_by_role(b.current)
-    keyed = codes.withColumn("__grupo", F.substring("cnae", 1, 3))
-    rows = lookup_join(keyed, b.small("rule_table").select("cnae_grupo", "ocde_class"), [("__grupo", "cnae_grupo")], null_safe=False)
-    return rows.select("est_id", "role", "cnae", "ocde_class")
+    return establishments.secondary_intensity(b.current, b.small("rule_table"))
 
 
 def establishment_ied_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    current = establishments.with_clean_code(b.current)
-    keyed = current.withColumn("cnae_grupo", establishments.prefix_if_long("cnae", establishments.GROUP))
-    aliases = b.small("aliases").select("cnae_grupo", "alias_1", "alias_2")
-    return lookup_join(keyed, aliases, "cnae_grupo", null_safe=False).select("est_id", "cnae_grupo", "alias_1", "alias_2")
+    rows = establishments.attach_aliases(establishments.with_clean_code(b.current), b.small("aliases"))
+    return rows.select("est_id", "cnae_grupo", "alias_1", "alias_2")
 
 
 def nib_mission_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    current = establishments.with_clean_code(b.current)
-    missions = b.small("missions").select("cnae_subclasse", "missao")
-    return lookup_join(current, missions, [("cnae", "cnae_subclasse")], null_safe=False).select("est_id", "cnae", "missao")
+    rows = establishments.attach_missions(establishments.with_clean_code(b.current), b.small("missions"))
+    return rows.select("est_id", "cnae", "missao")
 
 
 def hot_code_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,7 +293,7 @@ def top_activity_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     rows = establishments.attach_intensity(establishments.with_clean_code(b.t.establishments), b.small("rule_table"))
-    return rows.groupBy("ocde_class").agg(F.approx_count_distinct("est_id", 0.01).alias("n_est_approx"))
+    return establishments.distinct_ids_approx(rows, "ocde_class")
 
 
 # Trade --------------------------------------------------------------------------

@@ -162,6 +162,37 @@ def activity_codes_by_role(current: DataFrame) -> DataFrame:
     return current.select("est_id", F.inline(codes)).withColumn("cnae", digits_only("code")).drop("code")
 
 
+def secondary_intensity(current: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Every activity code (main and secondary) of each establishment with its group's classes.
+
+    The group is the first three characters of the clean code; a code whose
+    group the rule table lacks keeps one row with a null class.
+    """
+    codes = activity_codes_by_role(current).withColumn("__grupo", F.substring("cnae", 1, GROUP))
+    classes = rule_table.select("cnae_grupo", "ocde_class")
+    return lookup_join(codes, classes, [("__grupo", "cnae_grupo")], null_safe=False).select("est_id", "role", "cnae", "ocde_class")
+
+
+def attach_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``cnae_grupo`` and the reporting aliases of every alias row of that group."""
+    grouped = records.withColumn("cnae_grupo", prefix_if_long("cnae", GROUP))
+    return lookup_join(grouped, aliases.select("cnae_grupo", "alias_1", "alias_2"), "cnae_grupo", null_safe=False)
+
+
+def attach_missions(records: DataFrame, missions: DataFrame) -> DataFrame:
+    """Add the policy ``missao`` of every mission row whose subclass equals the clean code."""
+    return lookup_join(records, missions.select("cnae_subclasse", "missao"), [("cnae", "cnae_subclasse")], null_safe=False)
+
+
+def distinct_ids_approx(rows: DataFrame, key: str, id_col: str = "est_id", out: str = "n_est_approx", rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct ids per ``key`` (HyperLogLog++, relative standard deviation ``rsd``).
+
+    Each partition keeps a fixed-size sketch per key, so a key holding most
+    of the rows costs no more memory than any other.
+    """
+    return rows.groupBy(key).agg(F.approx_count_distinct(id_col, rsd).alias(out))
+
+
 def hot_code_share(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Clean codes holding at least ``min_share`` of all records, with their exact share.
 
