@@ -248,37 +248,40 @@ def establishment_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def establishments_by_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.small("rule_table"))
+    current = b.current_of("cnae_fiscal", "uf")
+    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_table"))
     return establishments.distinct_per_group(rows, ["uf", "ocde_class"])
 
 
 def openings_by_year_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_intensity(establishments.with_clean_code(b.current), b.small("rule_table"))
+    current = b.current_of("cnae_fiscal", "data_inicio")
+    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_table"))
     rows = rows.withColumn("opening_year", establishments.utc_year("data_inicio"))
     return establishments.distinct_per_group(rows, ["opening_year", "ocde_class"])
 
 
 def scnt_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_scnt_activity(establishments.with_clean_code(b.current), b.small("scnt_rows"))
+    current = b.current_of("cnae_fiscal")
+    rows = establishments.attach_scnt_activity(establishments.with_clean_code(current), b.small("scnt_rows"))
     return establishments.distinct_per_group(rows, ["scnt_ativ"])
 
 
 def establishment_secondary_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return establishments.secondary_intensity(b.current, b.small("rule_table"))
+    return establishments.secondary_intensity(b.current_of("cnae_fiscal", "cnae_secundaria"), b.small("rule_table"))
 
 
 def establishment_ied_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_aliases(establishments.with_clean_code(b.current), b.small("aliases"))
+    rows = establishments.attach_aliases(establishments.with_clean_code(b.current_of("cnae_fiscal")), b.small("aliases"))
     return rows.select("est_id", "cnae_grupo", "alias_1", "alias_2")
 
 
 def nib_mission_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    rows = establishments.attach_missions(establishments.with_clean_code(b.current), b.small("missions"))
+    rows = establishments.attach_missions(establishments.with_clean_code(b.current_of("cnae_fiscal")), b.small("missions"))
     return rows.select("est_id", "cnae", "missao")
 
 

@@ -76,6 +76,10 @@ class Built:
     def current(self) -> DataFrame:
         return self._get("current", lambda: establishments.current_state(self.t.establishments))
 
+    def current_of(self, *columns: str) -> DataFrame:
+        """The current state holding only ``columns`` (plus the id and change time)."""
+        return self._get(f"current:{columns}", lambda: establishments.current_state(self.t.establishments, columns))
+
     @property
     def ncm_map(self) -> DataFrame:
         return self._get("ncm_map", lambda: classification.ncm_isic_map(self.t.ncm_list))

@@ -10,6 +10,8 @@ of the records does not overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +33,15 @@ def with_clean_code(records: DataFrame, source: str = "cnae_fiscal", out: str =
     return records.withColumn(out, digits_only(source))
 
 
-def current_state(records: DataFrame) -> DataFrame:
-    """One row per establishment: its latest change by ``updated_at``, arrival order ignored."""
+def current_state(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per establishment: its latest change by ``updated_at``, arrival order ignored.
+
+    ``columns`` limits the result (and so the data shuffled) to the columns a
+    consumer needs besides ``est_id`` and ``updated_at``. Changes equal in
+    both keys are copies, so the projection never changes which change wins.
+    """
+    if columns is not None:
+        records = records.select("est_id", "updated_at", *[c for c in columns if c not in ("est_id", "updated_at")])
     return latest_per_key(records, "est_id", "updated_at")
 
 
