@@ -249,23 +249,23 @@ def establishment_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 def establishments_by_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     current = b.current_of("cnae_fiscal", "uf")
-    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_table"))
-    return establishments.distinct_per_group(rows, ["uf", "ocde_class"])
+    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_classes"))
+    return establishments.count_per_group(rows, ["uf", "ocde_class"])
 
 
 def openings_by_year_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     current = b.current_of("cnae_fiscal", "data_inicio")
-    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_table"))
+    rows = establishments.attach_intensity(establishments.with_clean_code(current), b.small("rule_classes"))
     rows = rows.withColumn("opening_year", establishments.utc_year("data_inicio"))
-    return establishments.distinct_per_group(rows, ["opening_year", "ocde_class"])
+    return establishments.count_per_group(rows, ["opening_year", "ocde_class"])
 
 
 def scnt_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     current = b.current_of("cnae_fiscal")
-    rows = establishments.attach_scnt_activity(establishments.with_clean_code(current), b.small("scnt_rows"))
-    return establishments.distinct_per_group(rows, ["scnt_ativ"])
+    rows = establishments.attach_scnt_activity(establishments.with_clean_code(current), b.small("scnt_activities"))
+    return establishments.count_per_group(rows, ["scnt_ativ"])
 
 
 def establishment_secondary_intensity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,6 +68,16 @@ class Built:
     def rule_table(self) -> DataFrame:
         return self._get("rule_table", lambda: intensity.intensity_rule_table(self.t.cnae_wide, self.graded))
 
+    @property
+    def rule_classes(self) -> DataFrame:
+        """Distinct (group, intensity class) pairs of the rule table."""
+        return self._get("rule_classes", lambda: self.rule_table.select("cnae_grupo", "ocde_class").distinct())
+
+    @property
+    def scnt_activities(self) -> DataFrame:
+        """Distinct (code, activity) rows of the activity sheet, with the code's note."""
+        return self._get("scnt_activities", lambda: self.scnt_rows.select("cnae", "scnt_ativ", "scnt_ativ_obs").distinct())
+
     @property
     def subclasses(self) -> DataFrame:
         return self._get("subclasses", lambda: classification.known_subclasses(self.t.cnae_wide))

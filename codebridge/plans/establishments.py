@@ -153,9 +153,17 @@ def establishment_crosswalk(records: DataFrame, scnt_rows: DataFrame, pairs: Dat
     return with_class.select("est_id", "updated_at", "cnae", "scnt_ativ", "isic", "ocde_class")
 
 
-def distinct_per_group(rows: DataFrame, keys: list[str], id_col: str = "est_id", out: str = "n_establishments") -> DataFrame:
-    """Number of distinct ids per group; a null key value forms its own group."""
-    return rows.groupBy(*keys).agg(F.countDistinct(id_col).alias(out))
+def count_per_group(rows: DataFrame, keys: list[str], out: str = "n_establishments") -> DataFrame:
+    """Rows per group; a null key value forms its own group.
+
+    Used on a current state (one row per establishment) joined through
+    distinct (code, class) pairs, where each establishment appears at most
+    once per group, so the row count is the number of distinct
+    establishments. Unlike a distinct count it is combined on each partition
+    before the shuffle, which then carries one row per group, not one per
+    establishment.
+    """
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
 def activity_codes_by_role(current: DataFrame) -> DataFrame:

@@ -56,3 +56,10 @@ def test_counts_aggregate_before_the_shuffle(spark, smallest):
     plan = plan_of(jobs.hot_code_share(spark, smallest))
     assert plan.count("HashAggregate") >= 2
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["establishments_by_intensity", "openings_by_year_intensity", "scnt_activity_counts"])
+def test_establishment_counts_need_no_distinct_aggregate(spark, smallest, name):
+    plan = plan_of(getattr(jobs, name)(spark, smallest))
+    assert "count(distinct" not in plan.lower()
+    assert "SortMergeJoin" not in plan
