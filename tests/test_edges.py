@@ -207,3 +207,13 @@ def test_scnt_match_prefers_most_specific_level(spark):
          ("10", "divisao", "1000"), ("", None, None), (None, None, None)],
         key=str,
     )
+
+
+def test_sheet_files_with_different_column_orders(spark):
+    first = builders.scnt_sheet(spark, [("10 + 11", "1000")], file="a.xlsx")
+    # The second file lists the activity before the code list.
+    swapped = builders.scnt_sheet(spark, [("20", "2000")], file="b.xlsx").select(
+        "_file", "_row", F.col("c2").alias("c1"), F.col("c1").alias("c2"), "c3", "c4"
+    )
+    rows = classification.scnt_code_rows(first.unionByName(swapped))
+    assert sorted((r.cnae, r.scnt_ativ) for r in rows.collect()) == [("10", "1000"), ("11", "1000"), ("20", "2000")]
