@@ -101,9 +101,14 @@ def start_trade_totals(
     ``product_classes`` is the static (ncm, ocde_class) table. Exact repeats
     are dropped while their load time is within ``repeat_window`` of the
     newest load seen, which bounds the state; records must arrive in load
-    order up to that window.
+    order up to that window. Records are compared by a SHA-256 digest of all
+    their columns.
     """
-    unique = records.withWatermark("loaded_at", repeat_window).dropDuplicates(records.columns)
+    # The state keeps a SHA-256 digest of each record with its load time, not
+    # the whole record: two fixed-size fields per entry however wide the rows.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in records.columns])), 256)
+    keyed = records.withWatermark("loaded_at", repeat_window).withColumn("__record", digest)
+    unique = keyed.dropDuplicates(["__record", "loaded_at"]).drop("__record")
     classified = lookup_join(trade.with_product_code(unique), product_classes, "ncm", null_safe=False)
     totals = classified.groupBy(*TOTALS_KEYS).agg(
         F.sum("vl_fob").alias("vl_fob_total"), F.sum("kg_liquido").alias("kg_total"), F.count(F.lit(1)).alias("n_rows")
