@@ -321,6 +321,11 @@ def trade_intensity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return trade.trade_intensity_totals(b.t.trade_flows, b.small("product_intensity"))
 
 
+def trade_intensity_by_partner(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return trade.trade_intensity_by_partner(b.t.trade_flows, b.small("product_intensity"))
+
+
 def trade_value_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return trade.trade_value_median_approx(b.t.trade_flows, b.small("product_intensity"))

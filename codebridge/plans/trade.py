@@ -114,6 +114,17 @@ def trade_intensity_totals(trade: DataFrame, intensities: DataFrame) -> DataFram
     return totals_by_intensity(classified_records(trade, intensities))
 
 
+def trade_intensity_by_partner(trade: DataFrame, intensities: DataFrame) -> DataFrame:
+    """Trade value and record count per partner country, flow and intensity class.
+
+    Records are counted as in ``trade_intensity_totals``: exact repeats once,
+    each under every (ISIC class, intensity class) its product gets.
+    """
+    return classified_records(trade, intensities).groupBy("co_pais", "fluxo", "ocde_class").agg(
+        F.sum("vl_fob").alias("vl_fob_total"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def trade_value_median_approx(trade: DataFrame, intensities: DataFrame) -> DataFrame:
     """Approximate median record value per flow and intensity class, with exact row counts."""
     classified = classified_records(trade, intensities)
