@@ -243,7 +243,9 @@ def establishment_scnt_activity(spark: SparkSession, base_dir: str) -> DataFrame
 
 def establishment_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
-    return establishments.establishment_crosswalk(b.t.establishments, b.small("scnt_rows"), b.small("pairs"), b.small("rule_table"))
+    return establishments.establishment_crosswalk(
+        b.t.establishments, b.small("scnt_rows"), b.small("pairs"), b.small("rule_table")
+    )
 
 
 def establishments_by_intensity(spark: SparkSession, base_dir: str) -> DataFrame:

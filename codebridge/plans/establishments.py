@@ -173,7 +173,10 @@ def activity_codes_by_role(current: DataFrame) -> DataFrame:
     listed = F.col("cnae_secundaria")
     secondary = F.when(
         listed.isNotNull() & (listed != ""),
-        F.transform(split_list(listed, COMMA_SEPARATOR), lambda x: F.struct(F.lit("secondary").alias("role"), x.alias("code"))),
+        F.transform(
+            split_list(listed, COMMA_SEPARATOR),
+            lambda x: F.struct(F.lit("secondary").alias("role"), x.alias("code")),
+        ),
     )
     codes = F.concat(main, F.coalesce(secondary, F.array().cast(code_type)))
     return current.select("est_id", F.inline(codes)).withColumn("cnae", digits_only("code")).drop("code")
@@ -187,7 +190,8 @@ def secondary_intensity(current: DataFrame, rule_table: DataFrame) -> DataFrame:
     """
     codes = activity_codes_by_role(current).withColumn("__grupo", F.substring("cnae", 1, GROUP))
     classes = rule_table.select("cnae_grupo", "ocde_class")
-    return lookup_join(codes, classes, [("__grupo", "cnae_grupo")], null_safe=False).select("est_id", "role", "cnae", "ocde_class")
+    joined = lookup_join(codes, classes, [("__grupo", "cnae_grupo")], null_safe=False)
+    return joined.select("est_id", "role", "cnae", "ocde_class")
 
 
 def attach_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -201,7 +205,9 @@ def attach_missions(records: DataFrame, missions: DataFrame) -> DataFrame:
     return lookup_join(records, missions.select("cnae_subclasse", "missao"), [("cnae", "cnae_subclasse")], null_safe=False)
 
 
-def distinct_ids_approx(rows: DataFrame, key: str, id_col: str = "est_id", out: str = "n_est_approx", rsd: float = 0.01) -> DataFrame:
+def distinct_ids_approx(
+    rows: DataFrame, key: str, id_col: str = "est_id", out: str = "n_est_approx", rsd: float = 0.01
+) -> DataFrame:
     """Approximate distinct ids per ``key`` (HyperLogLog++, relative standard deviation ``rsd``).
 
     Each partition keeps a fixed-size sketch per key, so a key holding most

@@ -137,7 +137,8 @@ def intensity_rule_table(cnae_wide: DataFrame, graded_pairs: DataFrame) -> DataF
 
 def intensity_decision_audit(rule_table: DataFrame) -> DataFrame:
     """Which candidate decided each rule-table row, and whether a lower one disagrees."""
-    grupo, divisao, atipica, cls = (F.col(c) for c in ("regra_tipica_grupo", "regra_tipica_divisao", "regra_atipica", "ocde_class"))
+    names = ("regra_tipica_grupo", "regra_tipica_divisao", "regra_atipica", "ocde_class")
+    grupo, divisao, atipica, cls = (F.col(c) for c in names)
 
     def disagrees(candidate):
         return candidate.isNotNull() & ~candidate.eqNullSafe(cls)

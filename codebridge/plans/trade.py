@@ -73,7 +73,8 @@ def class_intensity(classes: DataFrame, ocde_sheet: DataFrame) -> DataFrame:
     key = None
     for w in INTENSITY_LOOKUP_WIDTHS:
         key = F.when(F.col(f"__has{w}"), F.col(f"__k{w}")) if key is None else key.when(F.col(f"__has{w}"), F.col(f"__k{w}"))
-    chosen = keyed.withColumn("__key", key).drop(*[f"__k{w}" for w in INTENSITY_LOOKUP_WIDTHS], *[f"__has{w}" for w in INTENSITY_LOOKUP_WIDTHS])
+    helpers = [f"__{kind}{w}" for w in INTENSITY_LOOKUP_WIDTHS for kind in ("k", "has")]
+    chosen = keyed.withColumn("__key", key).drop(*helpers)
     return lookup_join(chosen, sheet.select("isic", "ocde_class"), [("__key", "isic")], null_safe=False).drop("__key")
 
 

@@ -49,7 +49,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, batch_writer=None, path: str | None = None, available_now: bool = True) -> StreamingQuery:
+def _start(
+    df: DataFrame,
+    checkpoint: str,
+    mode: str,
+    batch_writer=None,
+    path: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if batch_writer is not None:
@@ -70,7 +77,8 @@ def start_current_state(records: DataFrame, table_dir: str, checkpoint: str, ava
     """Keep the latest change per establishment from a stream of change records."""
     others = [c for c in records.columns if c not in ("est_id", "updated_at")]
     latest = records.groupBy("est_id").agg(F.max(F.struct("updated_at", *others)).alias("__latest"))
-    rows = latest.select("est_id", *[F.col(f"__latest.{c}").alias(c) for c in ["updated_at", *others]]).select(*records.columns)
+    unpacked = [F.col(f"__latest.{c}").alias(c) for c in ["updated_at", *others]]
+    rows = latest.select("est_id", *unpacked).select(*records.columns)
     return _start(rows, checkpoint, "update", _log_writer(table_dir), available_now=available_now)
 
 
@@ -81,7 +89,9 @@ def read_current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(log, "est_id", "updated_at")
 
 
-def start_intensity(records: DataFrame, rule_table: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_intensity(
+    records: DataFrame, rule_table: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Append every arriving record with its group's intensity classes."""
     classified = establishments.attach_intensity(establishments.with_clean_code(records), rule_table)
     rows = classified.select("est_id", "updated_at", "cnae_grupo", "ocde_class")
