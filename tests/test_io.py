@@ -145,3 +145,13 @@ def test_workbook_rows_leave_in_chunks(spark, tmp_path):
     _workbook(folder / "longa.xlsx", rows)
     got = read_workbook_folder(spark, str(folder), n_cells=1, chunk_rows=3).collect()
     assert sorted((r._row, r.c1) for r in got) == [(i, f"v{i}") for i in range(1, 8)]
+
+
+def test_command_line_publish(spark, inputs_copy, tmp_path, capsys):
+    from codebridge.__main__ import main
+
+    out = tmp_path / "cli"
+    main(["publish", str(inputs_copy), str(out)])
+    printed = capsys.readouterr().out
+    assert "vertical" in printed and "group_rules" in printed
+    assert spark.read.parquet(str(out / "intensity_rule_table")).count() > 0
