@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codebridge.llm.components import connected_components
-from codebridge.llm.staging import spread, stage
+from codebridge.llm.staging import stage
+from codebridge.llm.tiles import TILE_ROWS, by_tile, tile_groups
 
 SEED = 42
-# Rows of one comparison tile; an anchor that draws more is split into pairs of chunks.
-TILE_ROWS = 8192
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -83,29 +82,13 @@ def to_anchors(prints: np.ndarray, words: np.ndarray, max_distance: int) -> tupl
 
 
 def linked_groups(prints: np.ndarray, at_home: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint linked in this tile, with the smallest of those it hangs together with.
-
-    Gives one link for each fingerprint, however many pairs there are.
-    """
-    unsigned = prints.view(np.uint64)
-    homes = np.flatnonzero(at_home)
+    """Each fingerprint linked in this tile, with one that stands for all it hangs together with."""
+    unsigned, homes = prints.view(np.uint64), np.flatnonzero(at_home)
     close = np.empty((len(homes), len(prints)), bool)
     for i in range(0, len(homes), 256):
         close[i : i + 256] = np.bitwise_count(unsigned[homes[i : i + 256], None] ^ unsigned[None, :]) <= max_distance
-    left = close.sum(axis=1) > 1
-    nodes, roots = [], []
-    while left.any():
-        start = int(left.argmax())
-        group, fresh = close[start].copy(), np.array([start])
-        left[start] = False
-        while len(fresh):
-            fresh = np.flatnonzero(left)
-            fresh = fresh[close[np.ix_(fresh, np.flatnonzero(group))].any(axis=1)]
-            left[fresh] = False
-            group |= close[fresh].any(axis=0)
-        nodes.append(prints[group])
-        roots.append(np.full(group.sum(), prints[group].min()))
-    return np.concatenate([np.empty(0, np.int64), *nodes]), np.concatenate([np.empty(0, np.int64), *roots])
+    node, root = tile_groups(close)
+    return prints[node], prints[root]
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 4, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -130,14 +113,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4, tile_rows: int =
         return pd.DataFrame({"fingerprint": node, "linked_to": root})[node != root]
 
     sent = stage(prints.select("fingerprint").mapInPandas(send, "anchor int, fingerprint long, at_home boolean"), "anchors")
-    # At most one row for each of the 4,096 anchors.
-    chunks = F.broadcast(sent.groupBy("anchor").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("chunks")))
-    chunk = F.expr("pmod(xxhash64(fingerprint), chunks)")
-    tiles = sent.join(chunks, "anchor").withColumn("chunk", chunk)
-    tiles = tiles.withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-    tiles = tiles.select("anchor", "fingerprint", "at_home", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
-    tiles = spread(tiles, "anchor", "i", "j").groupBy("anchor", "i", "j")
-    return tiles.applyInPandas(compare, "fingerprint long, linked_to long")
+    return by_tile(sent, "fingerprint", tile_rows).applyInPandas(compare, "fingerprint long, linked_to long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
