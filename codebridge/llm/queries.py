@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebridge.llm import sequence_packing, simhash, source_mixing, toxicity
+from codebridge.llm import (
+    embedding_duplicates,
+    host_reputation,
+    nearest_vectors,
+    section_tokens,
+    sequence_packing,
+    simhash,
+    source_mixing,
+    toxicity,
+    warc_archive,
+)
+from codebridge.workspace import new_run_folder
+
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,3 +56,33 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """Every document's place in sequences of 4,096 tokens; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return sequence_packing.pack(_table(spark, base_dir, "documents"), file, capacity=4096, end_id=1)
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The verdict on every page's url, by rule or by its host's reputation."""
+    bad = host_reputation.is_bad_page(F.col("url"), F.col("html"))
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", bad.alias("bad"))
+    return host_reputation.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "share", "least_share")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    pages, folder = _table(spark, base_dir, "pages"), new_run_folder(spark, "archive")
+    manifest = warc_archive.write_archive(pages.select(F.col("page_id").alias("id"), "url", "html"), folder)
+    return warc_archive.read_archive(manifest, folder).withColumnRenamed("id", "page_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth."""
+    return nearest_vectors.nearest(_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return embedding_duplicates.near_duplicates(_table(spark, base_dir, "embeddings"), least_cosine=0.95)
+
+
+def line_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every line of every document; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return section_tokens.token_counts(_table(spark, base_dir, "documents"), file)
