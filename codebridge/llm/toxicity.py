@@ -109,21 +109,19 @@ def _identity_swaps(named: pd.Series, column: dict[int, int]) -> np.ndarray:
     for kind in IDENTITY_TERMS.values():
         for term in counts.index.intersection(kind):
             for other in (t for t in kind if t != term):
-                row = np.zeros(len(column))
+                row = np.zeros(len(column) + 1)
                 np.add.at(row, [column[f] for f in word_features(term)], 1)
                 np.add.at(row, [column[f] for f in word_features(other)], -1)
                 rows.append(row * np.sqrt(counts[term] / (len(kind) - 1)))
-    return np.array(rows).reshape(-1, len(column))
+    return np.array(rows).reshape(-1, len(column) + 1)
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, swaps: np.ndarray, ridge: float) -> np.ndarray:
     """Weights and intercept (last) that minimise the penalised logistic loss, by accelerated gradient steps."""
-    x = np.pad(x, ((0, 0), (0, 1)), constant_values=1)
-    swaps = np.pad(swaps, ((0, 0), (0, 1)))  # a swap leaves the intercept
     decay = np.full(x.shape[1], ridge)
     decay[-1] = 0
     # All in one type: mixed ones would convert the whole matrix at every step.
-    x, y, weight, swaps, decay = (a.astype(np.float32) for a in (x, y, weight, swaps, decay))
+    y, weight, swaps, decay = (a.astype(np.float32) for a in (y, weight, swaps, decay))
     vector = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the largest curvature sets the step
         vector = x.T @ (weight * (x @ vector)) / 4 + swaps.T @ (swaps @ vector)
@@ -154,25 +152,26 @@ def train(
     classes the model gives every text the same score.
     """
     rows = _labelled_features(docs, _sample(labels, sample_rows, seed))
-    y, weight = rows["toxic"].to_numpy(float), rows["weight"].to_numpy(float)
+    y, weight = rows["toxic"].to_numpy(np.float32), rows["weight"].to_numpy()
     if not 0 < y.sum() < len(y):
         return ToxicityModel({}, 30.0 if len(y) and y[0] else -30.0)
-    at = np.repeat(np.arange(len(rows)), rows["features"].str.len())
-    features = np.concatenate(rows["features"].to_numpy()).astype(np.int64)
+    at = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].str.len())
+    features = np.concatenate(rows.pop("features").to_numpy())
     # Keep the features that tell the classes apart best, and those of the identity terms.
-    toxic, clean = (np.bincount(features, (y[at] == c).astype(float), SPACES) for c in (1, 0))
+    toxic, clean = (np.bincount(features[y[at] == c], minlength=SPACES) for c in (1, 0))
+    known = np.flatnonzero(toxic + clean >= 2)
+    toxic, clean = toxic[known], clean[known]
     gap = toxic / y.sum() - clean / (len(y) - y.sum())
-    spread = np.sqrt((toxic + clean + 1) / len(y))
-    best = np.argsort(-np.abs(gap) / spread, kind="stable")[:n_features]
-    best = best[(toxic + clean)[best] >= 2]
+    best = known[np.argsort(-np.abs(gap) / np.sqrt(toxic + clean + 1), kind="stable")[:n_features]]
     identity = [f for kind in IDENTITY_TERMS.values() for t in kind for f in word_features(t)] if rows["named"].str.len().any() else []
     chosen = sorted({*best.tolist(), *identity})
     column = {f: i for i, f in enumerate(chosen)}
-    place = np.full(SPACES, -1)
+    place = np.full(SPACES, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     kept = place[features] >= 0
-    x = np.zeros((len(rows), len(chosen)), np.float32)
+    x = np.zeros((len(rows), len(chosen) + 1), np.float32)
     x[at[kept], place[features[kept]]] = 1
+    x[:, -1] = 1  # for the intercept
     swaps = _identity_swaps(rows["named"], column) * np.sqrt(swap_penalty / len(rows))
     w = _fit(x, y, weight / weight.sum(), swaps, ridge)
     return ToxicityModel(dict(zip(chosen, w[:-1].tolist())), float(w[-1]))
