@@ -96,15 +96,15 @@ def host_reputations(pages: DataFrame, z: float = 1.645) -> DataFrame:
     ``bad`` is true, false or, for a page without a label, null. ``share`` is
     the posterior mean of the host's share of bad pages and ``least_share`` its
     lower bound, ``z`` standard deviations down on the log-odds scale. A host
-    without labels gets its domain's estimate. Without any label, shares are
-    one half.
+    without labels gets its domain's estimate. Without any label, a
+    twentieth of all pages is taken to be bad.
     """
     counts = (F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
     hosts = stage(pages.groupBy(url_host(F.col("url")).alias("host")).agg(*counts), "hosts")
     hosts = hosts.withColumns({"suffix": host_suffix(F.col("host")), "domain": registered_domain(F.col("host"))})
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = hosts.agg(*sums).first()
-    everywhere = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 1)
+    everywhere = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 10)
     suffixes = _shrink(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(everywhere)))
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     domains = _shrink(domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
