@@ -9,6 +9,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,6 +277,16 @@ def establishment_secondary_intensity(spark: SparkSession, base_dir: str) -> Dat
     return establishments.secondary_intensity(b.current_of("cnae_fiscal", "cnae_secundaria"), b.small("rule_table"))
 
 
+def establishment_intensity_as_of(spark: SparkSession, base_dir: str, day: date = date(2025, 12, 31)) -> DataFrame:
+    b = Built(spark, base_dir)
+    return establishments.intensity_as_of(b.t.establishments, b.small("rule_classes"), day)
+
+
+def secondary_activity_intensity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return establishments.activity_intensity_mix(b.current_of("cnae_fiscal", "cnae_secundaria"), b.small("rule_classes"))
+
+
 def establishment_ied_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     rows = establishments.attach_aliases(establishments.with_clean_code(b.current_of("cnae_fiscal")), b.small("aliases"))
@@ -328,6 +340,11 @@ def trade_intensity_by_partner(spark: SparkSession, base_dir: str) -> DataFrame:
     return trade.trade_intensity_by_partner(b.t.trade_flows, b.small("product_intensity"))
 
 
+def trade_by_policy_mission(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return trade.trade_by_policy_mission(b.t.trade_flows, b.small("missions"))
+
+
 def trade_value_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return trade.trade_value_median_approx(b.t.trade_flows, b.small("product_intensity"))

@@ -43,6 +43,8 @@ SPLIT_NOTE = "Cnae está decomposta em mais de uma atividade do SCN segundo a un
 
 # The ISIC correspondence sheet: 53 preamble rows, the header on row 54.
 ISIC_HEADER_ROW = 54
+# Names its code columns must have there.
+ISIC_HEADERS = ("isic_4_0", "cnae_2_0")
 # Its cells by position: ISIC code, ISIC label, CNAE code, level word
 # (not used), CNAE label, note.
 ISIC_CELLS = {"c1": "isic", "c2": "isic_descr", "c3": "cnae", "c5": "cnae_descr", "c6": "isic_obs"}
@@ -178,6 +180,11 @@ def isic_cnae_pairs(isic_sheet: DataFrame) -> DataFrame:
     )
 
 
+def check_isic_header(isic_sheet: DataFrame) -> None:
+    """Raise unless every file of the correspondence sheet has its header where the data rows expect it."""
+    columns_by_header(trimmed(isic_sheet), ISIC_HEADER_ROW, {slug: slug for slug in ISIC_HEADERS})
+
+
 def ncm_isic_map(ncm_list: DataFrame) -> DataFrame:
     """Product code to ISIC class with the Portuguese label, all as text."""
     cells = trimmed(lower_names(ncm_list))

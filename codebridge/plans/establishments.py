@@ -11,6 +11,7 @@ of the records does not overload one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,6 +195,32 @@ def secondary_intensity(current: DataFrame, rule_table: DataFrame) -> DataFrame:
     return joined.select("est_id", "role", "cnae", "ocde_class")
 
 
+def intensity_as_of(records: DataFrame, rule_classes: DataFrame, day: date) -> DataFrame:
+    """Intensity classes of every establishment at the end of ``day`` in UTC, by its latest change until then."""
+    end = datetime.combine(day + timedelta(days=1), time(), UTC)
+    state = current_state(records.where(F.col("updated_at") < F.lit(end)), ("cnae_fiscal", "situacao"))
+    classes = rule_classes.where(F.col("ocde_class").isNotNull())
+    return attach_intensity(with_clean_code(state), classes).select("est_id", "updated_at", "situacao", "cnae_grupo", "ocde_class")
+
+
+def activity_intensity_mix(current: DataFrame, rule_classes: DataFrame) -> DataFrame:
+    """Share of each establishment's distinct activities in each intensity class.
+
+    An activity whose group has several classes counts in equal parts under
+    each; one without a class counts under null.
+    """
+    listed = F.coalesce(F.split("cnae_secundaria", ","), F.array().cast("array<string>"))
+    codes = F.transform(F.concat(F.array("cnae_fiscal"), listed), lambda c: F.regexp_replace(c, "[^0-9]", ""))
+    activities = F.array_distinct(F.filter(codes, lambda c: F.length(c) >= GROUP))
+    rows = current.select("est_id", F.size(activities).cast("long").alias("n_activities"), F.explode_outer(activities).alias("cnae"))
+    known = rule_classes.where(F.col("ocde_class").isNotNull())
+    parts = known.join(known.groupBy("cnae_grupo").agg((1 / F.count(F.lit(1))).alias("part")), "cnae_grupo")
+    joined = lookup_join(rows.withColumn("cnae_grupo", F.substring("cnae", 1, GROUP)), parts, "cnae_grupo", null_safe=False)
+    mix = joined.groupBy("est_id", "ocde_class", "n_activities").agg(F.sum(F.coalesce("part", F.lit(1.0))).alias("parts"))
+    share = F.when(F.col("n_activities") > 0, F.try_divide("parts", "n_activities"))
+    return mix.select("est_id", "ocde_class", share.alias("share"), "n_activities")
+
+
 def attach_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``cnae_grupo`` and the reporting aliases of every alias row of that group."""
     grouped = records.withColumn("cnae_grupo", prefix_if_long("cnae", GROUP))

@@ -35,7 +35,6 @@ SECTOR_ALIAS_RULES = (
     Rule(G, ("325",), "Fab. I&M uso médico e odontolog., arts. óticos"),
     Rule(D, ("28",), "Fab. M&E"),
     Rule(D, ("20",), "Fab. de químicos (exc. farmacêuticos)"),
-    Rule(G, ("304",), "Fab. de químicos (exc. farmacêuticos)"),
     Rule(D, ("27",), "Fab. máqs., apars. e maters. elétricos"),
     Rule(G, ("255",), "Fab. equip. bélicos pesados, armas e munição"),
     Rule(G, ("303", "305", "309"), "Fab. de veícs. ferrov., militares e não espec."),

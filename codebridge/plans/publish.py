@@ -48,6 +48,9 @@ def build_published(spark: SparkSession, inputs_dir: str, write, read) -> dict[s
         built.t[name]
     classification.ncm_isic_map(built.t.ncm_list)
     classification.nib_missions(built.t.nib_sheet)
+    # Both sheets' headers are checked before the first table is replaced.
+    classification.check_isic_header(built.t.isic_sheet)
+    built.scnt_rows
 
     paths: dict[str, str] = {}
     paths["intensity_rule_table"] = write(built.rule_table, "intensity_rule_table")

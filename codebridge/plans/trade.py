@@ -126,6 +126,18 @@ def trade_intensity_by_partner(trade: DataFrame, intensities: DataFrame) -> Data
     )
 
 
+def trade_by_policy_mission(trade: DataFrame, missions: DataFrame) -> DataFrame:
+    """Trade totals per year, flow and policy mission, through the product headings missions list.
+
+    A record counts once under every mission of its heading, the first four
+    digits of its product code, and under null if no mission lists it.
+    """
+    headings = missions.select(F.col("sh4").alias("heading"), "missao").where("heading IS NOT NULL AND missao IS NOT NULL").distinct()
+    headed = with_product_code(distinct_records(trade)).withColumn("heading", F.substring("ncm", 1, 4))
+    rows = lookup_join(headed, headings, "heading", null_safe=False)
+    return rows.groupBy("co_ano", "fluxo", "missao").agg(F.sum("vl_fob").alias("vl_fob_total"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def trade_value_median_approx(trade: DataFrame, intensities: DataFrame) -> DataFrame:
     """Approximate median record value per flow and intensity class, with exact row counts."""
     classified = classified_records(trade, intensities)

@@ -85,7 +85,11 @@ def iter_workbook_rows(name: str, content: bytes, n_cells: int) -> Iterator[tupl
 
     The sheet is parsed incrementally and each row element is cleared once
     read, so memory holds the shared strings and one row, not the sheet.
+    A value past the last of ``n_cells`` cells is an error, as is a file that is
+    no ``.xlsx`` workbook.
     """
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        raise ValueError(f"{name}: not an .xlsx workbook")
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         with zf.open(_first_sheet_path(zf)) as sheet:
@@ -101,8 +105,11 @@ def iter_workbook_rows(name: str, content: bytes, n_cells: int) -> Iterator[tupl
                     ref = _CELL_REF.match(cell.get("r") or "")
                     col = _column_index(ref.group(1)) if ref else next_col
                     next_col = col + 1
+                    text = _cell_text(cell, shared)
                     if col <= n_cells:
-                        cells[col - 1] = _cell_text(cell, shared)
+                        cells[col - 1] = text
+                    elif text is not None:
+                        raise ValueError(f"{name}: row {row_number} has a value in cell {col}, past the {n_cells} cells read")
                 row.clear()
                 if any(v is not None for v in cells):
                     yield (name, row_number, *cells)

@@ -13,10 +13,10 @@ output it wrote before, so no row is skipped or doubled.
   the state, so it never replaces the newer row.
 * Intensity: a stream-static join with the published group rule table,
   appended through the exactly-once Parquet file sink.
-* Trade totals: exact repeated records are dropped with state bounded by a
-  watermark on the load time; running totals per year, flow and class are
-  kept as state and each batch's updated totals go to a log read as the
-  latest total per group.
+* Trade totals: records are kept by the day they were loaded. Exact repeats
+  share their load time, so they always fall on the same day, and a batch only
+  needs to count the days it touches anew. Records may arrive in any order and
+  however late.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from codebridge.sources.tables import SCHEMAS
 from codebridge.workspace import new_run_folder
 
 CHANGES = "changes"
+RECORDS = "records"
 TOTALS_KEYS = ("co_ano", "fluxo", "ocde_class")
 
 
@@ -99,43 +100,42 @@ def start_intensity(
 
 
 def start_trade_totals(
-    records: DataFrame,
-    product_classes: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    repeat_window: str = "1 day",
-    available_now: bool = True,
+    records: DataFrame, product_classes: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running value, weight and row totals per year, flow and intensity class.
+    """Value, weight and row totals per load day, year, flow and intensity class.
 
     ``product_classes`` is the static (ncm, ocde_class) table. Exact repeats
-    are dropped while their load time is within ``repeat_window`` of the
-    newest load seen, which bounds the state; records must arrive in load
-    order up to that window. Records are compared by a SHA-256 digest of all
-    their columns.
+    count once, whichever batches they arrive in.
     """
-    # The state keeps a SHA-256 digest of each record with its load time, not
-    # the whole record: two fixed-size fields per entry however wide the rows.
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in records.columns])), 256)
-    keyed = records.withWatermark("loaded_at", repeat_window).withColumn("__record", digest)
-    unique = keyed.dropDuplicates(["__record", "loaded_at"]).drop("__record")
-    classified = lookup_join(trade.with_product_code(unique), product_classes, "ncm", null_safe=False)
-    totals = classified.groupBy(*TOTALS_KEYS).agg(
-        F.sum("vl_fob").alias("vl_fob_total"), F.sum("kg_liquido").alias("kg_total"), F.count(F.lit(1)).alias("n_rows")
-    )
-    return _start(totals, checkpoint, "update", _log_writer(table_dir), available_now=available_now)
+    spark, columns = records.sparkSession, records.columns
+    load_day = F.coalesce(F.unix_date(F.to_date("loaded_at")), F.lit(-1))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        landed = f"{table_dir}/{RECORDS}/batch={batch_id}"
+        batch.withColumn("load_day", load_day).write.mode("overwrite").partitionBy("load_day").parquet(landed)
+        # One number for each day that the batch has records of.
+        days = [row[0] for row in spark.read.schema("load_day int").parquet(landed).distinct().collect()]
+        kept = spark.read.schema(f"{records_ddl}, batch long, load_day int").parquet(f"{table_dir}/{RECORDS}")
+        unique = kept.where((F.col("batch") <= batch_id) & F.col("load_day").isin(days)).select(*columns, "load_day").distinct()
+        classified = lookup_join(trade.with_product_code(unique), product_classes, "ncm", null_safe=False)
+        totals = classified.groupBy("load_day", *TOTALS_KEYS).agg(
+            F.sum("vl_fob").alias("vl_fob_total"), F.sum("kg_liquido").alias("kg_total"), F.count(F.lit(1)).alias("n_rows")
+        )
+        _log_writer(table_dir)(totals, batch_id)
+
+    records_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema)
+    return _start(records, checkpoint, "append", write_batch, available_now=available_now)
 
 
 def read_trade_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The totals table: for each group, the totals logged by its latest batch."""
+    """The totals table: the sum over load days of each day's latest count.
+
+    A day's records only grow, so its latest batch has every group of it.
+    """
     log = spark.read.parquet(f"{table_dir}/{CHANGES}")
-    latest = log.groupBy(*TOTALS_KEYS).agg(F.max(F.struct("batch", "vl_fob_total", "kg_total", "n_rows")).alias("__t"))
-    return latest.select(
-        *TOTALS_KEYS,
-        F.col("__t.vl_fob_total").alias("vl_fob_total"),
-        F.col("__t.kg_total").alias("kg_total"),
-        F.col("__t.n_rows").alias("n_rows"),
-    )
+    measures = ("vl_fob_total", "kg_total", "n_rows")
+    latest = log.groupBy("load_day", *TOTALS_KEYS).agg(F.max(F.struct("batch", *measures)).alias("__t"))
+    return latest.groupBy(*TOTALS_KEYS).agg(*[F.sum(f"__t.{m}").alias(m) for m in measures])
 
 
 # Runnable stream jobs over a data folder -------------------------------------------

@@ -155,3 +155,29 @@ def test_command_line_publish(spark, inputs_copy, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "vertical" in printed and "group_rules" in printed
     assert spark.read.parquet(str(out / "intensity_rule_table")).count() > 0
+
+
+def test_batch_fails_on_a_moved_header_before_writing(spark, inputs_copy, tmp_path):
+    """One more preamble row in either sheet leaves all published tables as they were."""
+    out = str(tmp_path / "out")
+    publish.run_crosswalk_batch(spark, str(inputs_copy), out).collect()
+    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.parquet")}
+    for name in ("isic_sheet", "scnt_sheet"):
+        sheet = spark.read.parquet(f"{inputs_copy}/{name}.parquet")
+        moved = tmp_path / f"moved-{name}"
+        for table in CLASSIFICATION_INPUTS:
+            rows = sheet.withColumn("_row", F.col("_row") + 1) if table == name else spark.read.parquet(f"{inputs_copy}/{table}.parquet")
+            rows.write.parquet(f"{moved}/{table}.parquet")
+        with pytest.raises(ValueError, match="header"):
+            publish.run_crosswalk_batch(spark, str(moved), out)
+        assert written == {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.parquet")}
+
+
+def test_workbook_values_past_the_cells_read_are_an_error(tmp_path):
+    path = tmp_path / "wide.xlsx"
+    _workbook(path, '<row r="1"><c r="C1" t="inlineStr"><is><t>x</t></is></c></row>')
+    assert decode_workbook("wide.xlsx", path.read_bytes(), 3) == [("wide.xlsx", 1, None, None, "x")]
+    with pytest.raises(ValueError, match="wide.xlsx: row 1 has a value in cell 3"):
+        decode_workbook("wide.xlsx", path.read_bytes(), 2)
+    with pytest.raises(ValueError, match="old.xls: not an .xlsx workbook"):
+        decode_workbook("old.xls", b"\xd0\xcf\x11\xe0 made up for the test", 2)
