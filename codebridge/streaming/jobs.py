@@ -112,10 +112,11 @@ def start_trade_totals(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed = f"{table_dir}/{RECORDS}/batch={batch_id}"
-        batch.withColumn("load_day", load_day).write.mode("overwrite").partitionBy("load_day").parquet(landed)
+        # Sorted, so that later reads of a few days skip most of each file.
+        batch.withColumn("load_day", load_day).sortWithinPartitions("load_day").write.mode("overwrite").parquet(landed)
         # One number for each day that the batch has records of.
         days = [row[0] for row in spark.read.schema("load_day int").parquet(landed).distinct().collect()]
-        kept = spark.read.schema(f"{records_ddl}, batch long, load_day int").parquet(f"{table_dir}/{RECORDS}")
+        kept = spark.read.schema(f"{records_ddl}, load_day int, batch long").parquet(f"{table_dir}/{RECORDS}")
         unique = kept.where((F.col("batch") <= batch_id) & F.col("load_day").isin(days)).select(*columns, "load_day").distinct()
         classified = lookup_join(trade.with_product_code(unique), product_classes, "ncm", null_safe=False)
         totals = classified.groupBy("load_day", *TOTALS_KEYS).agg(
