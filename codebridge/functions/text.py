@@ -7,6 +7,7 @@ functions, so the work stays inside the JVM and whole-stage code generation.
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,10 +28,18 @@ WHITESPACE_CHARS = "".join(
 # the Unicode separators (category Z, every space character listed above).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
-# Latin letters with a diacritic and the base letter each folds to, upper case
-# then lower case. Folding keeps the length of the text unchanged.
-ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUYaaaaaaceeeeiiiinoooooouuuuyy"
+# Letters with a stroke, which Unicode does not split into letter and mark.
+STROKED = {"Ø": "O", "ø": "o", "Ł": "L", "ł": "l", "Đ": "D", "đ": "d", "Ħ": "H", "ħ": "h", "Ŧ": "T", "ŧ": "t"}
+
+
+def _folded_letters() -> dict[str, str]:
+    """Every accented Latin letter with its base letter; folding keeps a text's length."""
+    letters = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    return {letter: base for letter, base in bases.items() if base.isascii()} | STROKED
+
+
+ACCENTED, UNACCENTED = map("".join, zip(*_folded_letters().items()))
 
 
 def col_of(c: Column | str) -> Column:

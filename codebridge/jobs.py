@@ -3,8 +3,9 @@
 Every job reads the inputs it needs (``<base_dir>/<table>.parquet``, with
 declared schemas), builds its result with the plan functions and returns a
 DataFrame. Jobs whose purpose includes publishing or setting rows aside
-write their tables under a fresh folder of the shared checkpoint folder and
-return what they wrote, read back.
+write their tables and return what they wrote, read back. Publishing jobs
+write to ``out_dir``, replacing an earlier copy; without it, and for rows set
+aside, the output is a fresh folder of the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ CHECKED_TABLES = (
 )
 
 
-def _published(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    return spark.read.parquet(write_table(df, new_run_folder(spark, label)))
+def _published(spark: SparkSession, df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:
+    return spark.read.parquet(write_table(df, out_dir or new_run_folder(spark, label)))
 
 
 def _quarantined(spark: SparkSession, df: DataFrame, label: str, columns: list[str]) -> DataFrame:
@@ -96,9 +97,9 @@ def hierarchy_prefix_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return _quarantined(spark, checked, "hierarchy_check", codes)
 
 
-def horizontal_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+def horizontal_crosswalk(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     wide = classification.horizontal_hierarchy(Tables(spark, base_dir).cnae_wide)
-    return _published(spark, wide, "horizontal_crosswalk")
+    return _published(spark, wide, "horizontal_crosswalk", out_dir)
 
 
 # Intensity ----------------------------------------------------------------------
@@ -121,8 +122,8 @@ def manufacturing_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     return intensity.manufacturing_aliases(Tables(spark, base_dir).cnae_wide)
 
 
-def intensity_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _published(spark, Built(spark, base_dir).rule_table, "intensity_rule_table")
+def intensity_rule_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(spark, Built(spark, base_dir).rule_table, "intensity_rule_table", out_dir)
 
 
 def intensity_decision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,11 +172,11 @@ def ncm_isic_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 # Crosswalk ------------------------------------------------------------------------
 
 
-def vertical_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+def vertical_crosswalk(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     b = Built(spark, base_dir)
     rules = _published(spark, b.rule_table, "intensity_rule_table")
     table = crosswalk.vertical_crosswalk(b.spine, b.scnt_rows, b.pairs, rules)
-    return _published(spark, table, "vertical_crosswalk")
+    return _published(spark, table, "vertical_crosswalk", out_dir)
 
 
 def crosswalk_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,8 +222,8 @@ def secondary_code_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return _quarantined(spark, checked, "secondary_code_quarantine", checked.columns)
 
 
-def establishment_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _published(spark, Built(spark, base_dir).current, "establishment_current_state")
+def establishment_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(spark, Built(spark, base_dir).current, "establishment_current_state", out_dir)
 
 
 def establishment_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,8 +317,9 @@ def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str)
 # Trade --------------------------------------------------------------------------
 
 
-def ncm_intensity_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Built(spark, base_dir).product_intensity.select("ncm", "isic", "ocde_class")
+def ncm_intensity_map(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    products = Built(spark, base_dir).product_intensity.select("ncm", "isic", "ocde_class")
+    return _published(spark, products, "ncm_intensity_map", out_dir)
 
 
 def trade_isic_class(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,10 +368,10 @@ def duplicate_input_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 # Publishing ---------------------------------------------------------------------
 
 
-def crosswalk_batch_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish.run_crosswalk_batch(spark, base_dir, new_run_folder(spark, "crosswalk_batch_run"))
+def crosswalk_batch_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return publish.run_crosswalk_batch(spark, base_dir, out_dir or new_run_folder(spark, "crosswalk_batch_run"))
 
 
-def published_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = publish.export_text_tables(spark, base_dir, new_run_folder(spark, "published_csv_export"))
+def published_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    paths = publish.export_text_tables(spark, base_dir, out_dir or new_run_folder(spark, "published_csv_export"))
     return publish.read_exported_vertical(spark, paths["vertical_crosswalk"])

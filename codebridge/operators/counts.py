@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from codebridge.operators.joins import lookup_join
 
 
+def _row_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def with_group_count(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -31,7 +35,7 @@ def with_group_count(
     then never shuffled.
     """
     key_list = [keys] if isinstance(keys, str) else list(keys)
-    counts = df.groupBy(*key_list).agg(F.count(F.lit(1)).alias(name))
+    counts = _row_counts(df, key_list, name)
     if stage is not None:
         counts = stage(counts)
     return lookup_join(df, counts, key_list, null_safe=True)
@@ -63,7 +67,9 @@ def with_cardinality(
     out: str = "cardinalidade",
 ) -> DataFrame:
     """Append both row counts and the ``first:second`` cardinality label."""
-    counted = with_group_count(with_group_count(df, second_key, rows_per_second), first_key, rows_per_first)
+    # Both counts come from the rows themselves, not one from the result of joining the other.
+    counted = lookup_join(df, _row_counts(df, [second_key], rows_per_second), [second_key], null_safe=True)
+    counted = lookup_join(counted, _row_counts(df, [first_key], rows_per_first), [first_key], null_safe=True)
     return counted.withColumn(out, grade_cardinality(rows_per_first, rows_per_second))
 
 

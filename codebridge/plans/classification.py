@@ -1,8 +1,7 @@
 """Cleaning the classification inputs into code tables.
 
 Each function takes the raw input DataFrame(s) and returns a cleaned table.
-They are pure DataFrame transformations: nothing is collected except the
-header cells of a sheet, which name its columns.
+They are DataFrame transformations; only a sheet's header is checked at once.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from codebridge.operators.hierarchy import CNAE_LEVELS, explode_code_list, flag_
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.positional import body_rows, header_cells
 from codebridge.sources.delimited import LATIN1, read_text_table
-from codebridge.sources.sheets import cell_columns, columns_by_header
+from codebridge.sources.sheets import cell_columns, check_headers, with_named_cells
 from codebridge.sources.tables import lower_names, trimmed
 
 # Layout of the national-accounts activity sheet: two preamble rows, the
@@ -140,10 +139,8 @@ def scnt_code_rows(scnt_sheet: DataFrame) -> DataFrame:
     ``+``, ``*`` markers removed and items trimmed. Level columns hold the
     code at its own level only, and split codes carry the public/private note.
     """
-    cells = trimmed(scnt_sheet)
-    named = columns_by_header(cells, SCNT_HEADER_ROW, SCNT_COLUMNS)
-    body = body_rows(cells, SCNT_HEADER_ROW, SCNT_FOOTER_ROWS)
-    rows = body.select(*[expr.alias(name) for name, expr in named.items()])
+    named = with_named_cells(trimmed(scnt_sheet), SCNT_HEADER_ROW, SCNT_COLUMNS)
+    rows = body_rows(named, SCNT_HEADER_ROW, SCNT_FOOTER_ROWS).select(*SCNT_COLUMNS.values())
     exploded = explode_code_list(rows, "cnae", PLUS_SEPARATOR, drop_chars="*")
     levelled = with_exact_levels(exploded, "cnae", CNAE_LEVELS)
     noted = levelled.withColumn("scnt_ativ_obs", flag_codes("cnae", SPLIT_CODES, SPLIT_NOTE))
@@ -182,7 +179,7 @@ def isic_cnae_pairs(isic_sheet: DataFrame) -> DataFrame:
 
 def check_isic_header(isic_sheet: DataFrame) -> None:
     """Raise unless every file of the correspondence sheet has its header where the data rows expect it."""
-    columns_by_header(trimmed(isic_sheet), ISIC_HEADER_ROW, {slug: slug for slug in ISIC_HEADERS})
+    check_headers(trimmed(isic_sheet), ISIC_HEADER_ROW, ISIC_HEADERS)
 
 
 def ncm_isic_map(ncm_list: DataFrame) -> DataFrame:

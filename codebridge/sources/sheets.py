@@ -1,61 +1,57 @@
 """Naming the cells of positioned sheet rows from their header row.
 
 A sheet arrives as ``_file``, ``_row`` and cells ``c1..cN``. The header row
-is found by position, its texts are slugged into safe names, and the data
-cells are renamed by slug, so a file whose columns come in another order is
-still read correctly. Only the header cells reach the driver (a handful of
-names per file); the data rows never do.
+is found by position, its texts are slugged into safe names, and each file's
+header is joined to its rows to pick cells by name, so a file whose columns
+come in another order is still read correctly, however many files there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codebridge.operators.positional import header_cells
+from codebridge.functions.text import slug_column
 
 
 def cell_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("c") and c[1:].isdigit()]
 
 
-def columns_by_header(
-    df: DataFrame,
-    header_row: int,
-    wanted: Mapping[str, str],
-    file_col: str = "_file",
-) -> dict[str, Column]:
-    """Map each wanted header slug to an expression picking that cell per file.
+def _file_headers(df: DataFrame, header_row: int) -> DataFrame:
+    """``_file, __slugs``: the slugged header texts of every file in the order of its cells."""
+    header = F.when(F.col("_row") == header_row, F.array(*cell_columns(df)))
+    headers = df.groupBy("_file").agg(F.max(header).alias("header"))
+    slugs = F.coalesce(F.transform("header", slug_column), F.array().cast("array<string>"))
+    return headers.select("_file", slugs.alias("__slugs"))
 
-    ``wanted`` maps a slug to the output name. Raises when a file lacks one of
-    the wanted headers, or when two header cells of a file share a slug.
+
+def _header_error(slugs: Column, wanted: Iterable[str]) -> Column:
+    """What is wrong with a file's header, or null."""
+    missing = F.array_except(F.array(*map(F.lit, wanted)), slugs)
+    named = F.filter(slugs, lambda s: s.isNotNull())
+    return F.when(F.size(missing) > 0, F.concat(F.lit("expected header(s) missing: "), F.array_join(missing, ", "))).when(
+        F.size(named) > F.size(F.array_distinct(named)), "two header cells give the same column name"
+    )
+
+
+def check_headers(df: DataFrame, header_row: int, wanted: Iterable[str]) -> None:
+    """Raise unless every file has each of the ``wanted`` slugs, and no slug twice, in its header row."""
+    error = F.concat(F.coalesce("_file", F.lit("sheet")), F.lit(": "), _header_error(F.col("__slugs"), wanted))
+    files = _file_headers(df, header_row).agg(F.count(F.lit(1)).alias("n"), F.min(error).alias("error")).first()
+    if files["error"] or not files["n"]:
+        raise ValueError(files["error"] or f"no header found at row {header_row}")
+
+
+def with_named_cells(df: DataFrame, header_row: int, wanted: Mapping[str, str]) -> DataFrame:
+    """Add a column for each wanted header, holding that cell of every row.
+
+    ``wanted`` maps a header's slug to the column's name. Raises when a file
+    lacks one of the headers, or when two header cells of a file share a slug.
     """
-    cells = header_cells(df, header_row, cell_columns(df), file_col=file_col)
-    layout: dict[str, dict[str, int]] = {}
-    for row in cells.select(file_col, "position", "slug").collect():
-        by_slug = layout.setdefault(row[0], {})
-        if row[2] in by_slug:
-            raise ValueError(f"{row[0]}: two header cells give the column name {row[2]!r}")
-        by_slug[row[2]] = row[1]
-    if not layout:
-        raise ValueError(f"no header found at row {header_row}")
-    for file_name, by_slug in layout.items():
-        missing = [s for s in wanted if s not in by_slug]
-        if missing:
-            raise ValueError(f"{file_name}: expected header(s) missing: {', '.join(missing)}")
-
-    exprs: dict[str, Column] = {}
-    for wanted_slug, out_name in wanted.items():
-        positions = {by_slug[wanted_slug] for by_slug in layout.values()}
-        if len(positions) == 1:
-            exprs[out_name] = F.col(f"c{positions.pop()}")
-        else:
-            pick = None
-            for file_name, by_slug in layout.items():
-                cell = F.col(f"c{by_slug[wanted_slug]}")
-                cond = F.col(file_col) == file_name
-                pick = F.when(cond, cell) if pick is None else pick.when(cond, cell)
-            exprs[out_name] = pick
-    return exprs
+    check_headers(df, header_row, wanted)
+    cells = F.array(*cell_columns(df))
+    named = {name: F.get(cells, (F.array_position("__slugs", slug) - 1).cast("int")) for slug, name in wanted.items()}
+    return df.join(_file_headers(df, header_row), "_file").withColumns(named).drop("__slugs")

@@ -1,8 +1,8 @@
 """Writing result tables.
 
-Published tables are written with Spark's overwrite mode: the job's commit
-protocol only exposes a table once all its tasks have finished, and a rerun
-after a stop replaces whatever a failed attempt left behind.
+Published tables are written with Spark's overwrite mode, which removes the
+earlier copy first. A write that is stopped therefore leaves no table until the
+job is run again; the rerun replaces whatever the failed attempt left behind.
 
 Checks that set rows aside write passing and failing rows in one pass, as the
 two partitions of one folder (``outcome=passed`` and ``outcome=quarantined``),

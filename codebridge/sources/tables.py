@@ -79,6 +79,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables published with all their columns, also those that are not declared.
+WHOLE_TABLES = ("cnae_wide",)
+
 # The seven classification inputs of the crosswalk batch.
 CLASSIFICATION_INPUTS = ("cnae_long", "cnae_wide", "scnt_sheet", "isic_sheet", "ncm_list", "ocde_sheet", "nib_sheet")
 
@@ -95,10 +98,18 @@ def check_columns(stored: Iterable[str], required: Iterable[str], what: str) ->
         raise ValueError(f"{what}: missing column(s) {', '.join(missing)}")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking its columns exist."""
-    stored = spark.read.parquet(path).columns
-    check_columns(stored, schema.fieldNames(), what or path)
+def read_declared(
+    spark: SparkSession, path: str, schema: T.StructType, what: str | None = None, keep_others: bool = False
+) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema`` after checking its columns exist.
+
+    With ``keep_others``, columns that are not declared follow, as stored.
+    """
+    stored = spark.read.parquet(path).schema
+    check_columns(stored.fieldNames(), schema.fieldNames(), what or path)
+    if keep_others:
+        declared = {name.lower() for name in schema.fieldNames()}
+        schema = T.StructType([*schema.fields, *(f for f in stored.fields if f.name.lower() not in declared)])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -127,7 +138,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_declared(self.spark, table_path(self.base_dir, name), SCHEMAS[name], name)
+            path = table_path(self.base_dir, name)
+            self._cache[name] = read_declared(self.spark, path, SCHEMAS[name], name, keep_others=name in WHOLE_TABLES)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

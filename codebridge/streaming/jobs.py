@@ -5,12 +5,12 @@ stop resumes at the first batch not committed, and each sink is idempotent
 per batch: a batch that is run again after a failure rewrites exactly the
 output it wrote before, so no row is skipped or doubled.
 
-* Current state: the state store holds the latest change per establishment
-  (a ``max(struct(updated_at, ...))`` aggregate, updated per batch). Each
-  batch's changed rows are written to the table's change log under their
-  batch id, and the table is read as the latest row per establishment.
-  A late record (an older change arriving after a newer one) does not beat
-  the state, so it never replaces the newer row.
+* Current state: each batch's latest change per establishment goes to a short
+  change log, which is merged into a snapshot every few batches. The table is
+  the latest row per establishment of the newest snapshot and the changes
+  since, so a late record (an older change arriving after a newer one) never
+  replaces the newer row. Two snapshots take turns and changes reuse a fixed
+  number of places, so the table does not grow with its history.
 * Intensity: a stream-static join with the published group rule table,
   appended through the exactly-once Parquet file sink.
 * Trade totals: records are kept by the day they were loaded. Exact repeats
@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.state import latest_per_key
@@ -33,20 +34,25 @@ from codebridge.sources.tables import SCHEMAS
 from codebridge.workspace import new_run_folder
 
 CHANGES = "changes"
+SNAPSHOTS = "snapshots"
+MERGES = "merges"
 RECORDS = "records"
+# Places for the changes of batches. A merge takes at most half of them, so that
+# readers of the snapshot before it still find the changes they need.
+CHANGE_PLACES = 64
+# Most files of one batch, so that a long backlog is taken in portions.
+BATCH_FILES = 1000
 TOTALS_KEYS = ("co_ano", "fluxo", "ocde_class")
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = BATCH_FILES) -> DataFrame:
     """Stream the table ``<folder>/<name>.parquet`` with its declared schema.
 
     The table may be one file or a folder of part files. The file stream
     source accepts only folders or glob patterns, so the path is given as a
     glob (a one-character class) that matches exactly the table's name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
@@ -74,20 +80,51 @@ def _log_writer(table_dir: str):
     return write_batch
 
 
-def start_current_state(records: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest change per establishment from a stream of change records."""
-    others = [c for c in records.columns if c not in ("est_id", "updated_at")]
-    latest = records.groupBy("est_id").agg(F.max(F.struct("updated_at", *others)).alias("__latest"))
-    unpacked = [F.col(f"__latest.{c}").alias(c) for c in ["updated_at", *others]]
-    rows = latest.select("est_id", *unpacked).select(*records.columns)
-    return _start(rows, checkpoint, "update", _log_writer(table_dir), available_now=available_now)
+def start_current_state(
+    records: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, merge_every: int = 16
+) -> StreamingQuery:
+    """Keep the latest change per establishment from a stream of change records.
+
+    The change log is merged into a snapshot every ``merge_every`` batches. The
+    table belongs to its checkpoint: a new checkpoint needs a new table.
+    """
+    if not 1 <= merge_every <= CHANGE_PLACES // 2:
+        raise ValueError(f"merge_every must be from 1 to {CHANGE_PLACES // 2}")
+    spark = records.sparkSession
+
+    def note_merge(upto: int, side: int) -> None:
+        row = spark.range(1).select(F.lit(upto).cast("long").alias("upto"), F.lit(side).cast("int").alias("side"))
+        row.coalesce(1).write.mode("append").parquet(f"{table_dir}/{MERGES}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch, "est_id", "updated_at").withColumn("batch", F.lit(batch_id).cast("long"))
+        latest.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}/place={batch_id % CHANGE_PLACES}")
+        if batch_id == 0:
+            note_merge(-1, 0)  # nothing is merged yet
+        upto, side = _newest_merge(spark, table_dir)
+        if batch_id - upto >= merge_every:
+            # A snapshot counts once it is noted, so a stop during the write leaves the earlier one in force.
+            read_current_state(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/{SNAPSHOTS}/side={1 - side}")
+            note_merge(batch_id, 1 - side)
+
+    return _start(records, checkpoint, "append", write_batch, available_now=available_now)
+
+
+def _newest_merge(spark: SparkSession, table_dir: str) -> tuple[int, int]:
+    """The last batch in the newest complete snapshot (-1: there is none), and the snapshot's side."""
+    merges = spark.read.schema("upto long, side int").parquet(f"{table_dir}/{MERGES}")
+    return tuple(merges.agg(F.max(F.struct("upto", "side")).alias("newest")).select("newest.*").first())
 
 
 def read_current_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-state table: the latest logged row per establishment."""
-    columns = SCHEMAS["establishments"].fieldNames()
-    log = spark.read.parquet(f"{table_dir}/{CHANGES}").select(*columns)
-    return latest_per_key(log, "est_id", "updated_at")
+    """The current-state table: the latest row per establishment of the newest snapshot and the changes since."""
+    schema = SCHEMAS["establishments"]
+    upto, side = _newest_merge(spark, table_dir)
+    changes = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(f"{table_dir}/{CHANGES}")
+    rows = changes.where(F.col("batch") > upto).select(*schema.fieldNames())
+    if upto >= 0:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{table_dir}/{SNAPSHOTS}/side={side}"))
+    return latest_per_key(rows, "est_id", "updated_at")
 
 
 def start_intensity(
@@ -140,19 +177,22 @@ def read_trade_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 # Runnable stream jobs over a data folder -------------------------------------------
+#
+# Each keeps its table and progress in ``out_dir``, and a later run with the same folder
+# resumes there. Without it, a run starts anew in a fresh folder.
 
 
-def establishment_stream_current(spark: SparkSession, base_dir: str) -> DataFrame:
+def establishment_stream_current(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change records into the current-state table, then return that table."""
-    folder = new_run_folder(spark, "establishment_stream_current")
+    folder = out_dir or new_run_folder(spark, "establishment_stream_current")
     records = read_table_stream(spark, base_dir, "establishments")
     start_current_state(records, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return read_current_state(spark, f"{folder}/table")
 
 
-def establishment_stream_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
+def establishment_stream_intensity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify the change records as they arrive; return the appended output."""
-    folder = new_run_folder(spark, "establishment_stream_intensity")
+    folder = out_dir or new_run_folder(spark, "establishment_stream_intensity")
     built = Built(spark, base_dir)
     rules = built.small("rule_table").select("cnae_grupo", "ocde_class")
     records = read_table_stream(spark, base_dir, "establishments")
@@ -160,9 +200,9 @@ def establishment_stream_intensity(spark: SparkSession, base_dir: str) -> DataFr
     return spark.read.parquet(f"{folder}/out")
 
 
-def trade_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def trade_stream_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep trade totals by intensity class over the streamed loads; return the totals table."""
-    folder = new_run_folder(spark, "trade_stream_totals")
+    folder = out_dir or new_run_folder(spark, "trade_stream_totals")
     built = Built(spark, base_dir)
     products = built.small("product_intensity").select("ncm", "ocde_class")
     records = read_table_stream(spark, base_dir, "trade_flows")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders
+from codebridge import jobs
 from codebridge.functions import (
     clean_cell,
     digits_only,
@@ -171,6 +172,30 @@ def test_activity_sheet_needs_its_headers(spark):
         classification.scnt_code_rows(sheet)
 
 
+def test_sheet_files_each_need_a_header_without_repeats(spark):
+    good = builders.scnt_sheet(spark, [("10", "1000")])
+    cut = builders.scnt_sheet(spark, [("11", "1100")], file="b.xlsx").where("_row <> 3")
+    with pytest.raises(ValueError, match="b.xlsx: expected header"):
+        classification.scnt_code_rows(good.union(cut))
+    twice = good.withColumn("c4", F.when(F.col("_row") == 3, F.col("c2")).otherwise(F.col("c4")))
+    with pytest.raises(ValueError, match="same column name"):
+        classification.scnt_code_rows(twice)
+
+
+def test_wide_hierarchy_keeps_added_columns(spark, tmp_path):
+    wide = builders.wide(spark, [("C", "10", "101")]).withColumn("Vigencia", F.lit(" 2024 "))
+    wide.write.parquet(f"{tmp_path}/cnae_wide.parquet")
+    row = jobs.horizontal_crosswalk(spark, str(tmp_path), f"{tmp_path}/out").first()
+    assert (row.cnae_grupo, row.vigencia) == ("101", "2024")
+    jobs.horizontal_crosswalk(spark, str(tmp_path), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
+def test_fold_accents_beyond_portuguese(spark):
+    row = spark.createDataFrame([("Škoda Ő ē Łódź ế ß",)], "x string").select(fold_accents("x")).first()
+    assert row[0] == "Skoda O e Lodz e ß"
+
+
 def test_header_slug_collision_fails(spark):
     from codebridge.operators.positional import assert_unique_slugs
 

@@ -76,6 +76,50 @@ def test_current_state_restart_neither_skips_nor_doubles(spark, folder):
     assert batches == 3
 
 
+def test_current_state_merges_its_log_and_survives_a_stopped_merge(spark, folder, monkeypatch):
+    table, checkpoint = f"{folder}/table", f"{folder}/ck"
+    arrivals = [
+        [est(i % 3, f"state {i}", t(2025, 1, 1 + i), t(2025, 2, 1)), est(9, f"late {i}", t(2025, 1, 28 - i), t(2025, 2, 1))]
+        for i in range(8)
+    ]
+    source = write_batches(spark, f"{folder}/in", arrivals, SCHEMAS["establishments"])
+
+    def start():
+        stream = stream_of(spark, source, "establishments")
+        return streams.start_current_state(stream, table, checkpoint, merge_every=3)
+
+    # The second merge stops after it has replaced the older snapshot's place with half its rows.
+    whole = streams.read_current_state
+
+    def stopped(session, table_dir):
+        if streams._newest_merge(session, table_dir)[0] < 2:
+            return whole(session, table_dir)
+        whole(session, table_dir).limit(1).write.mode("overwrite").parquet(f"{table_dir}/snapshots/side=0")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streams, "read_current_state", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        start().awaitTermination()
+    monkeypatch.undo()
+    got = {r.est_id: r.situacao for r in streams.read_current_state(spark, table).collect()}
+    assert got == {0: "state 3", 1: "state 4", 2: "state 5", 9: "late 0"}
+
+    start().awaitTermination()
+    got = {r.est_id: r.situacao for r in streams.read_current_state(spark, table).collect()}
+    assert got == {0: "state 6", 1: "state 7", 2: "state 5", 9: "late 0"}
+    assert streams._newest_merge(spark, table)[0] == 5  # so only two batches are left in the log
+
+
+def test_stream_job_resumes_in_its_folder(spark, folder):
+    arrivals = f"{folder}/establishments.parquet"
+    spark.createDataFrame(BATCHES[0], SCHEMAS["establishments"]).write.parquet(arrivals)
+    streams.establishment_stream_current(spark, folder, f"{folder}/out")
+    spark.createDataFrame(BATCHES[1], SCHEMAS["establishments"]).write.mode("append").parquet(arrivals)
+    got = streams.establishment_stream_current(spark, folder, f"{folder}/out").collect()
+    assert sorted((r.est_id, r.situacao) for r in got) == [(1, "ATIVA"), (2, "BAIXADA"), (3, "ATIVA")]
+    assert streams._newest_merge(spark, f"{folder}/out/table") == (-1, 0)
+
+
 def test_stream_classification_appends_each_record_once(spark, folder):
     source = write_batches(spark, f"{folder}/in", BATCHES, SCHEMAS["establishments"])
     rules = spark.createDataFrame([("101", "Média Baixa"), ("251", "Alta"), ("251", "Média")], "cnae_grupo string, ocde_class string")
