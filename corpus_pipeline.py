@@ -23,10 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints link at 4 or fewer differing bits."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the least id of each group whose fingerprints link at 4 or fewer differing bits.
+
+    Ids may be missing or shared by different texts, so rows are told apart by a number of their own.
+    """
+    numbered = stage(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col("row_number").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(texts, shingle_words=4, max_distance=4)
+    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(numbered.select("row_number", "doc_id"), "row_number")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+    kept = members.groupBy("component_id").agg(least.alias("least")).select("least.row_number")
+    return numbered.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
