@@ -1,6 +1,7 @@
 """Linking tool calls with their results.
 
-Calls and results are joined by the call's identifier. A call may build on an
+Calls and results are joined by their conversation and the call's identifier,
+since many tools count calls anew in each conversation. A call may build on an
 earlier one, its parent; its depth in that chain gives a topological order, so
 sorting a conversation by ``depth, turn`` puts every call after those it needs.
 Depths are found by doubling: each round, a call learns how far its furthest
@@ -75,44 +76,57 @@ def canonical(value: Any) -> str:
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
-    """``call_id, depth`` of every call of ``call_id, parent_id``: 0 without a known parent, null if it depends on itself."""
-    known = calls.select(F.col("call_id").alias("up"))
-    state = calls.join(known, calls.parent_id == known.up, "left").select("call_id", "up", F.col("up").isNotNull().cast("long").alias("depth"))
-    state = stage(state, "call-depths")
+    """``number, depth`` of every call of ``number, up``, its parent's number: 0 without a parent, null if it depends on itself."""
+    state = stage(calls.select("number", "up", F.col("up").isNotNull().cast("long").alias("depth")), "call-depths")
     for _ in range(math.ceil(math.log2(state.count() + 1)) + 1):
         if state.where("up IS NOT NULL").isEmpty():
             break
-        above = state.select(F.col("call_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
+        above = state.select(F.col("number").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
         state = state.join(above, "up", "left").select(
-            "call_id", F.col("further").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+            "number", F.col("further").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
         )
         state = stage(state, "call-depths")
-    return state.select("call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return state.select("number", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+
+
+def with_repeats(rows: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """Add a ``number`` to each row and whether it is ``repeated``: not the earliest with its conversation and id."""
+    rows = stage(rows.select("call_id", "conv_id", "turn", *columns, F.monotonically_increasing_id().alias("number")), label)
+    # Combined before the shuffle, so an id that is repeated very often does no harm.
+    least = F.min(F.struct("turn", *columns, "number")).alias("least")
+    first = rows.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(least).select("least.number", F.lit(True).alias("first"))
+    rows = rows.join(stage(first, f"first-{label}"), "number", "left")
+    return rows.withColumn("repeated", F.col("call_id").isNotNull() & F.col("first").isNull()).drop("first")
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """``call_id, conv_id, turn, depth, status, error, json`` for every call and every result without one.
+    """``call_id, conv_id, turn, depth, status, error, json`` for every call, and for every result that is linked with none.
 
     ``calls`` has ``call_id, parent_id, conv_id, turn, name, arguments`` and
     ``results`` has ``call_id, conv_id, turn, content``; ``schemas`` maps tools
-    to JSON schemas. ``status`` is ``linked``, ``no_result`` or ``no_call``.
+    to JSON schemas. ``status`` is ``linked``, ``no_result`` or ``no_call``, or
+    ``repeated_call`` or ``repeated_result``: of calls or results that share
+    conversation and id, the one with the earliest turn is linked, and the
+    others get a row each. Rows without a conversation count as one.
     ``error`` says what is wrong with a call, which then has no ``json``: an
     unknown tool, arguments that are no JSON or break the schema, or a chain of
-    parents that leads back to the call. Of calls or results that share an id
-    the earliest turn counts. Rows without an id can't be linked and are
-    returned one by one. A parent that isn't among the calls is ignored.
+    parents that leads back to the call. Rows without an id can't be linked and
+    are returned one by one. A parent that isn't among the conversation's calls
+    is ignored.
     """
-
-    def earliest(rows: DataFrame, columns: list[str]) -> DataFrame:
-        """One row for each id, combined before the shuffle."""
-        first = rows.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct("turn", *columns)).alias("first"))
-        return first.select("call_id", "first.*").unionByName(rows.where("call_id IS NULL").select("call_id", "turn", *columns))
-
-    asked = stage(earliest(calls, ["conv_id", "parent_id", "name", "arguments"]), "tool-calls")
-    depths = call_depths(asked.where("call_id IS NOT NULL").select("call_id", "parent_id"))
-    answered = earliest(results, ["conv_id", "content"]).withColumnsRenamed({"conv_id": "answer_conv", "turn": "answer_turn"})
-    asked = asked.join(depths, "call_id", "left").withColumn("asked", F.lit(True))
-    linked = asked.join(answered.withColumn("answered", F.lit(True)), "call_id", "full")
+    asked = with_repeats(calls, ["parent_id", "name", "arguments"], "tool-calls")
+    known = asked.where("call_id IS NOT NULL")
+    parents = known.where("NOT repeated").select(F.col("conv_id").alias("up_conv"), F.col("call_id").alias("up_id"), F.col("number").alias("up"))
+    to_parent = F.col("conv_id").eqNullSafe(F.col("up_conv")) & (F.col("parent_id") == F.col("up_id"))
+    depths = call_depths(known.select("number", "conv_id", "parent_id").join(parents, to_parent, "left"))
+    asked = asked.join(depths, "number", "left").drop("number").withColumn("asked", F.lit(True))
+
+    answered = with_repeats(results, ["content"], "tool-results").drop("number").withColumn("answered", F.lit(True))
+    answered = answered.withColumnsRenamed({"call_id": "answer_id", "conv_id": "answer_conv", "turn": "answer_turn"})
+    to_call = F.col("conv_id").eqNullSafe(F.col("answer_conv")) & (F.col("call_id") == F.col("answer_id"))
+    linked = asked.where("NOT repeated").join(answered.where("NOT repeated").drop("repeated"), to_call, "full")
+    for rows in (asked, answered):
+        linked = linked.unionByName(rows.where("repeated"), allowMissingColumns=True)
 
     @F.pandas_udf("error string, json string")
     def written(ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.DataFrame:
@@ -132,8 +146,11 @@ def link(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -
     linked = linked.withColumn("written", written(F.col("call_id").cast("string"), "name", "arguments", "content"))
     circular = F.col("asked") & F.col("call_id").isNotNull() & F.col("depth").isNull()
     error = F.when(circular, "depends on itself").when(F.col("asked"), F.col("written.error"))
+    status = (
+        F.when(F.col("repeated"), F.when(F.col("asked"), "repeated_call").otherwise("repeated_result"))
+        .when(F.col("asked").isNull(), "no_call").when(F.col("answered").isNull(), "no_result").otherwise("linked")
+    )
     return linked.select(
-        "call_id", F.coalesce("conv_id", "answer_conv").alias("conv_id"), F.coalesce("turn", "answer_turn").alias("turn"), "depth",
-        F.when(F.col("asked").isNull(), "no_call").when(F.col("answered").isNull(), "no_result").otherwise("linked").alias("status"),
-        error.alias("error"), F.when(error.isNull(), F.col("written.json")).alias("json"),
+        F.coalesce("call_id", "answer_id").alias("call_id"), F.coalesce("conv_id", "answer_conv").alias("conv_id"), F.coalesce("turn", "answer_turn").alias("turn"), "depth",
+        status.alias("status"), error.alias("error"), F.when(error.isNull(), F.col("written.json")).alias("json"),
     )

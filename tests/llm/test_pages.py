@@ -99,8 +99,10 @@ def test_linked_calls(spark):
     results = [("a", 1, 5, "é"), ("a", 1, 4, "first"), ("other", 1, 4, "r"), (None, 1, 4, "r")]
     results = spark.createDataFrame(results, "call_id string, conv_id long, turn long, content string")
     found = tool_calls.link(spark.createDataFrame(calls, CALLS), results, SCHEMAS).collect()
-    by_id = {r["call_id"]: r for r in found if r["call_id"]}
-    assert len(found) == len(calls) - 1 + 2
+    by_id = {r["call_id"]: r for r in found if r["call_id"] and not r["status"].startswith("repeated")}
+    assert len(found) == len(calls) + 2 + 1
+    repeated = [(r["call_id"], r["turn"], r["status"]) for r in found if r["status"].startswith("repeated")]
+    assert sorted(repeated) == [("a", 5, "repeated_result"), ("a", 9, "repeated_call")]
     assert [by_id[i]["depth"] for i in ("a", "b", "c", "lost", "x", "y", "z")] == [0, 1, 2, 0, None, None, None]
     assert all(by_id[f"chain{k}"]["depth"] == k for k in range(70))
     assert by_id["a"]["json"] == '{"arguments":{"n":1},"id":"a","name":"add","result":"first"}'
@@ -109,3 +111,29 @@ def test_linked_calls(spark):
     assert all(by_id[f"w{k}"]["error"] for k in range(len(broken))) and by_id["tool"]["error"] == "unknown tool"
     assert json.loads(by_id["b"]["json"])["result"] is None
     assert tool_calls.link(spark.createDataFrame([], CALLS), results.where(F.lit(False)), SCHEMAS).count() == 0
+
+
+def test_call_ids_that_restart_in_each_conversation(spark):
+    """Calls and results made up for the test; two calls and two results of conversation 2 are exact copies."""
+    calls = [("call_0", None, c, 1, "add", f'{{"n":{c or 0}}}') for c in (1, 2, 2, 3, None)]
+    calls += [("call_1", "call_0", c, 3, "add", f'{{"n":{c}}}') for c in (1, 2)] + [("call_0", "call_1", 1, 5, "add", '{"n":9}')]
+    results = [("call_0", c, 2, f"r{c}") for c in (1, 2, 2, 4, None)]
+    results = spark.createDataFrame(results, "call_id string, conv_id long, turn long, content string")
+    found = tool_calls.link(spark.createDataFrame(calls, CALLS), results, SCHEMAS).collect()
+    got = [(r["conv_id"] or 0, r["turn"], r["call_id"], r["status"], r["depth"], r["json"] and json.loads(r["json"])) for r in found]
+
+    def written(call_id: str, n: int, result: str | None) -> dict:
+        return {"arguments": {"n": n}, "id": call_id, "name": "add", "result": result}
+
+    assert sorted(got, key=str) == [
+        (0, 1, "call_0", "linked", 0, written("call_0", 0, "rNone")),
+        (1, 1, "call_0", "linked", 0, written("call_0", 1, "r1")),
+        (1, 3, "call_1", "no_result", 1, written("call_1", 1, None)),
+        (1, 5, "call_0", "repeated_call", 2, written("call_0", 9, None)),
+        (2, 1, "call_0", "linked", 0, written("call_0", 2, "r2")),
+        (2, 1, "call_0", "repeated_call", 0, written("call_0", 2, None)),
+        (2, 2, "call_0", "repeated_result", None, None),
+        (2, 3, "call_1", "no_result", 1, written("call_1", 2, None)),
+        (3, 1, "call_0", "no_result", 0, written("call_0", 3, None)),
+        (4, 2, "call_0", "no_call", None, None),
+    ]
