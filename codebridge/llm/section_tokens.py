@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,23 +61,23 @@ def token_counts(docs: DataFrame, ranks_file: str, sections: str = LINES, crossi
     if crossing not in ("first", "last"):
         raise ValueError("crossing must be 'first' or 'last'")
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Ids stay in Arrow, as pandas would round large ones beside a null.
+    def batches(docs_parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, pattern = SpanEncoder(ranks_file), re.compile(sections)
-        for frame in frames:
+        for docs_part in docs_parts:
             found = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for row, text in enumerate(docs_part["text"].to_pylist()):
                 parts = pattern.findall(text or "") or [""]
                 lengths = np.array([len(p) for p in parts])
                 if lengths.sum() != len(text or ""):
-                    raise ValueError(f"sections leave out part of document {doc_id}")
+                    raise ValueError(f"sections leave out part of document {docs_part['doc_id'][row]}")
                 bytes_to = np.cumsum([len(p.encode()) for p in parts])
                 tokens, shared = count_by_section(encode(text or ""), bytes_to, crossing)
-                found.append((doc_id, np.arange(len(parts)), np.cumsum(lengths) - lengths, lengths, tokens, shared))
-            columns = list(zip(*found))
-            joined = {c: np.concatenate(v) for c, v in zip(("section", "start", "length", "tokens", "crossing"), columns[1:])}
-            ids = frame["doc_id"].repeat([len(v) for v in columns[1]]).reset_index(drop=True)
-            yield pd.DataFrame({"doc_id": ids, **joined})
+                found.append((np.full(len(parts), row), np.arange(len(parts), dtype=np.int32), np.cumsum(lengths) - lengths, lengths, tokens, shared))
+            rows, *columns = map(np.concatenate, zip(*found))
+            joined = dict(zip(("section", "start", "length", "tokens", "crossing"), columns))
+            yield pa.RecordBatch.from_pydict({"doc_id": docs_part["doc_id"].take(pa.array(rows)), **joined})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, section int, start long, length long, tokens long, crossing long"
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(batches, schema)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(batches, schema)

@@ -21,7 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +35,23 @@ RANK_PARTS = 256
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each text's ids plus ``end_id``, cut only beyond ``capacity``."""
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Ids stay in Arrow, as pandas would round large ones beside a null.
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for frame in frames:
+        for docs_part in parts:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for row, text in enumerate(docs_part["text"].to_pylist()):
                 ids = encode(text or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            row, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
+            columns = [docs_part["doc_id"].take(pa.array(row)), piece.astype(np.int32), *others]
+            yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), columns)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(batches, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInArrow(batches, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 class _Lengths:
@@ -178,13 +181,15 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
     keys = (places[:, 0] << 48) + places[:, 1]
+    pieces_columns = pieces.columns
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            length, rank = frame["length"].to_numpy(np.int64), frame.pop("rank").to_numpy(np.int64)
+    def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            length, rank = part["length"].to_numpy(), part["rank"].to_numpy()
             _, first, sequence, copies, offset = places[np.searchsorted(keys, (length << 48) + rank, "right") - 1].T
-            yield frame.assign(sequence_id=sequence + (rank - first) // copies, offset=offset + (rank - first) % copies * length)
+            placed = {"sequence_id": sequence + (rank - first) // copies, "offset": offset + (rank - first) % copies * length}
+            yield pa.RecordBatch.from_pydict({name: part[name] for name in pieces_columns} | placed)
 
-    ranked = _ranked(pieces).select(*pieces.columns, "rank")
+    ranked = _ranked(pieces).select(*pieces_columns, F.col("rank").cast("long"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +53,15 @@ def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id, fingerprint`` (signed 64-bit) of each document's whole text."""
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            prints = np.array([text_fingerprint(t, shingle_words) for t in frame["text"]], "<u8")
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": prints.view("<i8")})
+    # Ids stay in Arrow, as pandas would round large ones beside a null.
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            prints = np.array([text_fingerprint(t, shingle_words) for t in part["text"].to_pylist()], "<u8")
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "fingerprint": prints.view("<i8")})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(batches, f"doc_id {id_type}, fingerprint long")
+    return texts.mapInArrow(batches, f"doc_id {id_type}, fingerprint long")
 
 
 def anchors() -> np.ndarray:

@@ -114,9 +114,10 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(starts, ids.to_numpy(np.int64), "right"))
 
-    together = records.withColumn("first_id", F.lit(None).cast("long")).unionByName(marks).withColumn("shard", shard_of("id"))
+    # Records have a first_id too, unused: pandas would turn a column with nulls into floats and round large ids.
+    together = records.withColumn("first_id", F.lit(NO_ID)).unionByName(marks).withColumn("shard", shard_of("id"))
     dealt = together.repartitionByRange(len(starts) + 1, "shard")
-    in_order = dealt.sortWithinPartitions("shard", "id", "digest", F.desc_nulls_last("first_id"), "url")
+    in_order = dealt.sortWithinPartitions("shard", "id", "digest", F.col("payload").isNotNull(), "url")
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,7 +128,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
         for frame in frames:
             for record_id, url, payload, hexed, first_id, shard in frame.itertuples(index=False):
                 if payload is None:
-                    mark = (record_id, hexed, int(first_id))
+                    mark = (record_id, hexed, first_id)
                     continue
                 if out is None or shard != at[0] or rows[-1][-1] >= file_bytes:
                     if out is not None:
@@ -212,4 +213,5 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
 
 def _typed(rows: list[tuple]) -> pd.DataFrame:
     names = [f.split()[0] for f in FIELDS.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({"id": "Int64", "refers_to": "Int64"})
+    # Read as objects first, since ids beside a null would pass through floats.
+    return pd.DataFrame(rows, columns=names, dtype=object).astype({"id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})

@@ -50,6 +50,18 @@ def test_archive_round_trip(spark, tmp_path, least_revisit):
     assert all(Path(tmp_path, "a", n).read_bytes() == Path(tmp_path, "b", n).read_bytes() for n in names)
 
 
+def test_archive_keeps_large_ids(spark, tmp_path):
+    """Ids that double precision can't hold."""
+    first = (1 << 62) + 1
+    rows = [(first + i, "u", "<p>one</p>") for i in range(3)] + [(first + 9, "u", "other"), (None, "u", "alone")]
+    manifest = warc_archive.write_archive(spark.createDataFrame(rows, "id long, url string, html string"), f"{tmp_path}/a")
+    found = warc_archive.read_archive(manifest, f"{tmp_path}/a").collect()
+    assert {(r["id"], r["record_type"], r["refers_to"]) for r in found} == {
+        (None, "response", None), (first, "response", None), (first + 9, "response", None),
+        (first + 1, "revisit", first), (first + 2, "revisit", first),
+    }
+
+
 def test_empty_archive(spark, tmp_path):
     pages = spark.createDataFrame([], "id long, url string, html string")
     assert warc_archive.read_archive(warc_archive.write_archive(pages, str(tmp_path / "a")), str(tmp_path / "a")).count() == 0

@@ -165,3 +165,14 @@ def test_classifier_ignores_which_group_is_named(spark):
 def test_classifier_without_labels_gives_one_score(spark, docs):
     model = toxicity.train(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
     assert toxicity.score(docs, model).select("score").distinct().count() == 1
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    """Ids that double precision can't hold, in one batch with a null."""
+    ids = [None, (1 << 62) + 1, (1 << 62) + 2]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    tables = (
+        simhash.fingerprints(docs), sequence_packing.pack(docs, WORD_BPE), section_tokens.token_counts(docs, f"{BYTE_BPE}.tiktoken"),
+    )
+    for table in tables:
+        assert {r["doc_id"] for r in table.collect()} == set(ids)
