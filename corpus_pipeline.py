@@ -17,8 +17,10 @@ from codebridge.llm.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents the toxicity classifier scores under 0.5."""
+    """Documents the toxicity classifier scores under 0.5; all of them if the labels can't tell toxic from clean."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.weights:
+        return docs
     return toxicity.score(docs, model).where(F.col("score") < 0.5).drop("score")
 
 

@@ -17,3 +17,9 @@ def test_one_of_each_near_duplicate_stays_whatever_the_ids(spark):
     assert kept.columns == docs.columns
     found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
     assert found == sorted([(None, a), (None, b), (7, c), (7, d), (2, e)], key=str)
+
+
+def test_labels_of_one_class_reject_nothing(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "you idiot"), (2, "a fine day"), (3, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
