@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from codebridge.llm import (
     embedding_duplicates,
     host_reputation,
+    language_id,
     nearest_vectors,
     section_tokens,
     sequence_packing,
@@ -86,3 +87,12 @@ def line_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     """Tokens of every line of every document; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return section_tokens.token_counts(_table(spark, base_dir, "documents"), file)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learnt from the languages given outside a held-out third."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    trees = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    judged = language_id.identify(docs.select("doc_id", "text"), trees)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
