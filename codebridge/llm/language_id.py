@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codebridge.llm.staging import stage
+
 UNKNOWN = "und"
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 # Lower-case letters and the bytes of letters beyond ASCII stay; others become spaces.
 LETTERS = bytes(b if b >= 0x80 or chr(b).islower() else 0x20 for b in range(256))
 
@@ -33,13 +35,35 @@ def _coded(text: bytes, order: int) -> bytes:
     return b" ".join([b" " * (order - 1), *text.translate(LETTERS).split(), b""]) if text else b" " * order
 
 
-def _grams(coded: bytes, order: int) -> np.ndarray:
-    """Each byte with the ``order`` bytes before it, as one number."""
-    codes = np.frombuffer(coded, np.uint8).astype(np.uint64)
-    grams = np.zeros(max(len(codes) - order, 0), np.uint64)
+def _pieces(texts: list[bytes | None], order: int) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Groups of about ``BYTES_AT_ONCE`` of coded text, and which text each part comes from.
+
+    A longer text is cut; its parts overlap by the ``order`` bytes that the next byte's context needs.
+    """
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        coded = _coded(text or b"", order)
+        for start in range(0, max(len(coded) - order, 1), BYTES_AT_ONCE):
+            owners.append(i)
+            parts.append(coded[start : start + BYTES_AT_ONCE + order])
+            size += len(parts[-1])
+            if size >= BYTES_AT_ONCE:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
+def _grams(parts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``order`` bytes before it as one number, for all parts in a row, and how many each part has."""
+    codes = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
+    grams = np.zeros(len(codes) - order, np.uint64)
     for i in range(order + 1):
         grams = grams << np.uint64(8) | codes[i : i + len(grams)]
-    return grams
+    lengths = np.array([len(p) for p in parts])
+    # Numbers that reach from one part into the next mean nothing.
+    seams = (np.cumsum(lengths)[:-1, None] - order + np.arange(order)).ravel()
+    return np.delete(grams, seams), lengths - order
 
 
 def _counted(grams: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -57,24 +81,14 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-        def add(lang: str, texts: list[bytes]) -> None:
-            grams, times = _counted(_grams(b"".join(texts), order))
-            between = grams & np.uint64(0xFFFF) == 0x2020  # two spaces: only where one text ends and the next begins
-            old = known.get(lang, (grams[:0], times[:0]))
-            known[lang] = _counted(np.concatenate([old[0], grams[~between]]), np.concatenate([old[1], times[~between]]))
-
         for part in parts:
-            waiting: dict[str, list[bytes]] = {}
-            sizes: dict[str, int] = {}
-            for lang, text in zip(part["lang"].to_pylist(), part["text"]):
-                waiting.setdefault(lang, []).append(_coded(text.as_py(), order))
-                sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
-                if sizes[lang] >= BYTES_AT_ONCE:
-                    add(lang, waiting.pop(lang))
-                    del sizes[lang]
-            for lang, texts in waiting.items():
-                add(lang, texts)
+            langs = part["lang"].to_numpy(zero_copy_only=False)
+            for lang in set(langs):
+                texts = part["text"].filter(pa.array(langs == lang)).to_pylist()
+                for _, pieces in _pieces(texts, order):
+                    grams, times = _counted(_grams(pieces, order)[0])
+                    old = known.get(lang, (grams[:0], times[:0]))
+                    known[lang] = _counted(np.concatenate([old[0], grams]), np.concatenate([old[1], times]))
         for lang, (grams, times) in known.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams.view(np.int64), "times": times})
 
@@ -144,16 +158,18 @@ def train(docs: DataFrame, order: int = 3, most_grams: int = 300_000) -> dict[st
     """Context trees by language, from all rows of ``docs`` (``text, lang``) with neither null.
 
     Contexts have up to ``order`` bytes, 7 at most. All texts are counted; of a
-    language's contexts with their next byte, the tree holds the ``most_grams``
-    commonest, so that it fits on every executor. Repeated rows count as often
-    as they occur.
+    language's contexts with their next byte, the tree holds the commonest,
+    ``most_grams`` at most, so that it fits on every executor. Repeated rows
+    count as often as they occur.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
-    # One row for each context and byte, however many texts there are.
-    by_count = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
-    counts = count_grams(docs, order).withColumn("place", F.row_number().over(by_count))
-    rows = counts.where(F.col("place") <= most_grams).drop("place").toPandas()
+    counts = stage(count_grams(docs, order), "gram-counts")
+    # Many contexts share a count, so the limit is found among the counts, of which there are few.
+    sizes = counts.groupBy(F.col("lang").alias("of"), "times").agg(F.count("*").alias("n"))
+    commoner = F.sum("n").over(Window.partitionBy("of").orderBy(F.desc("times")))
+    least = sizes.withColumn("commoner", commoner).where(F.col("commoner") <= most_grams).groupBy("of").agg(F.min("times").alias("least"))
+    rows = counts.join(least, (F.col("lang") == F.col("of")) & (F.col("times") >= F.col("least"))).select("lang", "gram", "times").toPandas()
     return {
         lang: ContextTree.of(part["gram"].to_numpy().view(np.uint64), part["times"].to_numpy(), order)
         for lang, part in rows.groupby("lang")
@@ -172,27 +188,22 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
     langs = sorted(trees)
     order = len(trees[langs[0]].levels) - 1 if langs else 1
 
-    def code_lengths(texts: list[bytes]) -> np.ndarray:
+    def code_lengths(texts: list[bytes | None]) -> np.ndarray:
         """Bits of each text in each language."""
-        coded = [_coded(t, order) for t in texts]
-        grams = _grams(b"".join(coded), order)
-        kinds, which = np.unique(grams, return_inverse=True)
-        costs = np.stack([trees[lang].bits(kinds) for lang in langs], axis=1)
-        costs[kinds & np.uint64(0xFFFF) == 0x2020] = 0
-        begins = np.cumsum([0, *map(len, coded[:-1])])
-        # A text's last grams reach into the next one's leading spaces, which cost nothing.
-        return np.add.reduceat(np.concatenate([costs[which], np.zeros((order, len(langs)))]), begins, axis=0)
+        bits = np.zeros((len(texts), len(langs)))
+        for owners, pieces in _pieces(texts, order):
+            grams, lengths = _grams(pieces, order)
+            kinds, which = np.unique(grams, return_inverse=True)
+            owner = np.repeat(owners, lengths)
+            for i, lang in enumerate(langs):
+                bits[:, i] += np.bincount(owner, trees[lang].bits(kinds)[which], len(texts))
+        return bits
 
     def batches(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            texts = part.tolist()
-            best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-            ends = np.cumsum([len(t or b"") for t in texts]) // BYTES_AT_ONCE
-            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1) if langs and texts else ():
-                bits = code_lengths([texts[i] or b"" for i in group])
-                best[group] = bits.argmin(axis=1)
-                score[group] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-            yield pd.DataFrame({"lang_pred": np.array([*langs, UNKNOWN], object)[best], "score": score})
+            bits = code_lengths(part.tolist()) if langs else np.zeros((len(part), 1))
+            score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            yield pd.DataFrame({"lang_pred": np.array([*langs, UNKNOWN], object)[bits.argmin(axis=1)], "score": score})
 
     judge = F.pandas_udf(batches, "lang_pred string, score double")
     judged = docs.withColumn("lang_pred", judge(F.lower("text").cast("binary")))
