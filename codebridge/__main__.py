@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="codebridge", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=["publish", "export"])
     parser.add_argument("inputs_dir", help="folder holding <table>.parquet for the seven classification inputs")
-    parser.add_argument("out_dir", help="folder the three tables are written to, replacing earlier copies")
+    parser.add_argument("out_dir", help="folder that gets the three tables as its next version")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)

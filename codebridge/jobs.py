@@ -3,9 +3,11 @@
 Every job reads the inputs it needs (``<base_dir>/<table>.parquet``, with
 declared schemas), builds its result with the plan functions and returns a
 DataFrame. Jobs whose purpose includes publishing or setting rows aside
-write their tables and return what they wrote, read back. Publishing jobs
-write to ``out_dir``, replacing an earlier copy; without it, and for rows set
-aside, the output is a fresh folder of the shared checkpoint folder.
+write their tables and return what they wrote, read back. Publishing jobs add
+a version to the table at ``out_dir`` (see ``codebridge.sources.versions``),
+which then replaces the earlier one for its readers; without ``out_dir``, and
+for rows set aside, the output is a fresh folder of the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -17,10 +19,23 @@ from pyspark.sql import functions as F
 
 from codebridge.operators.counts import with_cardinality
 from codebridge.operators.positional import assert_unique_slugs
-from codebridge.plans import checks, classification, crosswalk, establishments, intensity, publish, trade
+from codebridge.plans import (
+    checks,
+    classification,
+    crosswalk,
+    editions,
+    establishments,
+    history,
+    intensity,
+    labels,
+    proximity,
+    publish,
+    trade,
+)
 from codebridge.plans.derived import Built
 from codebridge.sources.sinks import QUARANTINED, read_outcome, write_split, write_table
 from codebridge.sources.tables import Tables
+from codebridge.sources.versions import publish_version, read_version
 from codebridge.workspace import new_run_folder
 
 # Tables checked for exact repeats before publishing.
@@ -31,7 +46,9 @@ CHECKED_TABLES = (
 
 
 def _published(spark: SparkSession, df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:
-    return spark.read.parquet(write_table(df, out_dir or new_run_folder(spark, label)))
+    if out_dir is None:
+        return spark.read.parquet(write_table(df, new_run_folder(spark, label)))
+    return read_version(spark, out_dir, publish_version(df, out_dir))
 
 
 def _quarantined(spark: SparkSession, df: DataFrame, label: str, columns: list[str]) -> DataFrame:
@@ -173,10 +190,7 @@ def ncm_isic_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vertical_crosswalk(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    b = Built(spark, base_dir)
-    rules = _published(spark, b.rule_table, "intensity_rule_table")
-    table = crosswalk.vertical_crosswalk(b.spine, b.scnt_rows, b.pairs, rules)
-    return _published(spark, table, "vertical_crosswalk", out_dir)
+    return _published(spark, Built(spark, base_dir).vertical, "vertical_crosswalk", out_dir)
 
 
 def crosswalk_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +203,22 @@ def crosswalk_fanout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return crosswalk.crosswalk_fanout_counts(b.spine, b.scnt_rows, b.pairs, b.rule_table)
 
 
+def bridged_crosswalk(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    b = Built(spark, base_dir)
+    table = editions.bridged_crosswalk(b.spine, b.bridge, b.scnt_rows, b.pairs)
+    return _published(spark, table, "bridged_crosswalk", out_dir)
+
+
+def comparable_code_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return editions.comparable_code_families(b.bridge, b.pairs)
+
+
+def isic_label_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return labels.isic_label_suggestions(b.spine, b.small("pairs"))
+
+
 # Establishment records ----------------------------------------------------------
 
 
@@ -314,6 +344,21 @@ def distinct_establishments_by_class_approx(spark: SparkSession, base_dir: str)
     return establishments.distinct_ids_approx(rows, "ocde_class")
 
 
+def establishment_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    versions = history.establishment_history(Tables(spark, base_dir).establishments)
+    return _published(spark, versions, "establishment_history", out_dir)
+
+
+def active_establishments_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return history.active_by_month(b.t.establishments, b.small("rule_classes"))
+
+
+def activity_group_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return proximity.activity_group_proximity(b.current_of("cnae_fiscal", "cnae_secundaria"), b.t.cnae_wide)
+
+
 # Trade --------------------------------------------------------------------------
 
 
@@ -357,6 +402,17 @@ def trade_unmapped_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return trade.trade_unmapped_products(b.t.trade_flows, b.small("product_usability"))
 
 
+def trade_by_scnt_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return trade.trade_by_scnt_activity(b.t.trade_flows, b.small("product_activities"))
+
+
+def product_class_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    unmapped = trade.trade_unmapped_products(b.t.trade_flows, b.small("product_usability"))
+    return trade.product_class_suggestions(unmapped, b.small("product_votes"))
+
+
 # Load checks --------------------------------------------------------------------
 
 

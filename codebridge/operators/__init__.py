@@ -1,6 +1,8 @@
 """DataFrame-level operators: lookups, counts, levels, positional cuts and state."""
 
+from codebridge.operators.components import connected_components
 from codebridge.operators.counts import grade_cardinality, one_to_one_status, with_cardinality, with_group_count
+from codebridge.operators.differences import changed_rows
 from codebridge.operators.hierarchy import (
     CNAE_LEVELS,
     explode_code_list,
@@ -11,12 +13,14 @@ from codebridge.operators.hierarchy import (
 )
 from codebridge.operators.joins import lookup_join, mark_membership, natural_lookup
 from codebridge.operators.positional import assert_unique_slugs, body_rows, header_cells
-from codebridge.operators.state import latest_per_key
+from codebridge.operators.state import latest_per_key, with_next
 
 __all__ = [
     "CNAE_LEVELS",
     "assert_unique_slugs",
     "body_rows",
+    "changed_rows",
+    "connected_components",
     "explode_code_list",
     "flag_codes",
     "grade_cardinality",
@@ -30,5 +34,6 @@ __all__ = [
     "with_cardinality",
     "with_exact_levels",
     "with_group_count",
+    "with_next",
     "with_prefix_levels",
 ]

@@ -22,7 +22,7 @@ from codebridge.operators.hierarchy import CNAE_LEVELS, explode_code_list, flag_
 from codebridge.operators.joins import lookup_join
 from codebridge.operators.positional import body_rows, header_cells
 from codebridge.sources.delimited import LATIN1, read_text_table
-from codebridge.sources.sheets import cell_columns, check_headers, with_named_cells
+from codebridge.sources.sheets import cell_columns, check_headers, rows_below_header, with_named_cells
 from codebridge.sources.tables import lower_names, trimmed
 
 # Layout of the national-accounts activity sheet: two preamble rows, the
@@ -161,8 +161,9 @@ def isic_cnae_pairs(isic_sheet: DataFrame) -> DataFrame:
 
     The CNAE code keeps only its digits; the ISIC code is used as written.
     Section rows (one upper-case letter) and rows without an ISIC code go.
+    Reading the pairs fails if the sheet's header is not where it should be.
     """
-    body = body_rows(trimmed(isic_sheet), ISIC_HEADER_ROW)
+    body = rows_below_header(trimmed(isic_sheet), ISIC_HEADER_ROW, ISIC_HEADERS)
     pairs = body.select(*[F.col(cell).alias(name) for cell, name in ISIC_CELLS.items()])
     cleaned = pairs.withColumn("cnae", digits_only("cnae"))
     levelled = with_prefix_levels(with_prefix_levels(cleaned, "cnae", CNAE_LEVELS), "isic", ISIC_LEVELS)

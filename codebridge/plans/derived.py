@@ -16,18 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codebridge.plans import classification, establishments, intensity, trade
-from codebridge.sources.sinks import write_table
+from codebridge.plans import classification, crosswalk, editions, establishments, intensity, trade
+from codebridge.sources.staging import stage
 from codebridge.sources.tables import Tables
-from codebridge.workspace import new_run_folder
 
 
 class Built:
-    """The intermediate tables of one data folder, built on first use."""
+    """The intermediate tables of one data folder, built on first use; ``given`` inputs take the place of its own."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, **given: DataFrame):
         self.spark = spark
-        self.t = Tables(spark, base_dir)
+        self.t = Tables(spark, base_dir, **given)
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, make):
@@ -37,7 +36,7 @@ class Built:
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a fresh folder of the checkpoint folder and read it back."""
-        return self.spark.read.parquet(write_table(df, new_run_folder(self.spark, label)))
+        return stage(df, label)
 
     def small(self, name: str) -> DataFrame:
         """The derived table ``name`` (a property of this class), written once and read back."""
@@ -73,6 +72,11 @@ class Built:
         """Distinct (group, intensity class) pairs of the rule table."""
         return self._get("rule_classes", lambda: self.rule_table.select("cnae_grupo", "ocde_class").distinct())
 
+    @property
+    def vertical(self) -> DataFrame:
+        """The vertical crosswalk, from a written copy of the rule table."""
+        return self._get("vertical", lambda: crosswalk.vertical_crosswalk(self.spine, self.scnt_rows, self.pairs, self.small("rule_table")))
+
     @property
     def scnt_activities(self) -> DataFrame:
         """Distinct (code, activity) rows of the activity sheet, with the code's note."""
@@ -117,3 +121,15 @@ class Built:
     @property
     def missions(self) -> DataFrame:
         return self._get("missions", lambda: classification.nib_missions(self.t.nib_sheet))
+
+    @property
+    def bridge(self) -> DataFrame:
+        return self._get("bridge", lambda: editions.bridge_pairs(self.t.cnae_bridge))
+
+    @property
+    def product_activities(self) -> DataFrame:
+        return self._get("product_activities", lambda: trade.product_activities(self.ncm_map, self.pairs, self.scnt_rows))
+
+    @property
+    def product_votes(self) -> DataFrame:
+        return self._get("product_votes", lambda: trade.product_class_votes(self.ncm_map))

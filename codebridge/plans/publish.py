@@ -11,9 +11,9 @@ builds every intermediate table and writes:
   candidates that decided it.
 
 The rule table is written first and read back for the vertical crosswalk,
-which cuts the lineage between the two. Each table is written with
-overwrite, so a rerun, also after a stop part-way, leaves exactly the three
-tables of the last run.
+which cuts the lineage between the two. The three tables of a run form one
+version of the output folder: readers see them together once all are written,
+and a run that is stopped part-way leaves the earlier version in place.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codebridge.functions.text import is_digits
 from codebridge.plans import classification, crosswalk
 from codebridge.plans.derived import Built
+from codebridge.plans.establishments import SUBCLASS
+from codebridge.plans.trade import NCM_WIDTH
 from codebridge.sources.delimited import read_written_text_table, write_text_table
 from codebridge.sources.sinks import write_table
 from codebridge.sources.tables import CLASSIFICATION_INPUTS
+from codebridge.sources.versions import list_version, new_version_folder, version_folder
 
 # Published tables: the output label and the table name, in writing order.
 PUBLISHED = (
@@ -35,6 +39,12 @@ PUBLISHED = (
 )
 
 
+def check_codes(table: DataFrame, column: str, width: int, what: str) -> None:
+    """Raise if no row has a code of ``width`` digits, as in an empty table or one with shifted columns."""
+    if not table.agg(F.count_if(is_digits(column, width))).first()[0]:
+        raise ValueError(f"{what}: no row has a code of {width} digits in {column}")
+
+
 def build_published(spark: SparkSession, inputs_dir: str, write, read) -> dict[str, str]:
     """Build and write the three tables; returns table name to path.
 
@@ -42,12 +52,11 @@ def build_published(spark: SparkSession, inputs_dir: str, write, read) -> dict[s
     columns)`` reads a written table back.
     """
     built = Built(spark, inputs_dir)
-    # Reading checks every input's columns; the product map and the mission
-    # table are loaded too although no published table uses them.
-    for name in CLASSIFICATION_INPUTS:
+    for name in CLASSIFICATION_INPUTS:  # opening a table checks its columns
         built.t[name]
-    classification.ncm_isic_map(built.t.ncm_list)
-    classification.nib_missions(built.t.nib_sheet)
+    # No published table uses these two, but records are matched with them later.
+    check_codes(classification.ncm_isic_map(built.t.ncm_list), "ncm", NCM_WIDTH, "ncm_list")
+    check_codes(classification.nib_missions(built.t.nib_sheet), "cnae_subclasse", SUBCLASS, "nib_sheet")
     # Both sheets' headers are checked before the first table is replaced.
     classification.check_isic_header(built.t.isic_sheet)
     built.scnt_rows
@@ -61,13 +70,20 @@ def build_published(spark: SparkSession, inputs_dir: str, write, read) -> dict[s
     return paths
 
 
+def published_table(spark: SparkSession, out_dir: str, name: str, version: int | None = None) -> DataFrame:
+    """A table of a batch run's output, of the newest version by default."""
+    return spark.read.parquet(f"{version_folder(spark, out_dir, version)}/{name}")
+
+
 def run_crosswalk_batch(spark: SparkSession, inputs_dir: str, out_dir: str) -> DataFrame:
-    """Write the three tables under ``out_dir`` as Parquet; return the rows written per table."""
+    """Publish the three tables as the next version of ``out_dir``; return the rows written per table."""
+    folder = new_version_folder(out_dir)
 
     def write(df: DataFrame, name: str) -> str:
-        return write_table(df, f"{out_dir}/{name}")
+        return write_table(df, f"{folder}/{name}")
 
     paths = build_published(spark, inputs_dir, write, lambda path, columns: spark.read.parquet(path))
+    list_version(spark, out_dir, folder)
     counts = [
         spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias("output"), "n_rows")
         for label, name in PUBLISHED
@@ -79,15 +95,18 @@ def run_crosswalk_batch(spark: SparkSession, inputs_dir: str, out_dir: str) -> D
 
 
 def export_text_tables(spark: SparkSession, inputs_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the three tables as UTF-8 comma-separated text with a header line each."""
+    """Publish the three tables as UTF-8 comma-separated text with a header line each; return their paths."""
+    folder = new_version_folder(out_dir)
 
     def write(df: DataFrame, name: str) -> str:
-        return write_text_table(df, f"{out_dir}/{name}")
+        return write_text_table(df, f"{folder}/{name}")
 
     def read(path: str, columns) -> DataFrame:
         return read_written_text_table(spark, path, columns)
 
-    return build_published(spark, inputs_dir, write, read)
+    paths = build_published(spark, inputs_dir, write, read)
+    list_version(spark, out_dir, folder)
+    return paths
 
 
 def read_exported_vertical(spark: SparkSession, path: str) -> DataFrame:

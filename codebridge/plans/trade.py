@@ -10,17 +10,22 @@ are removed once, before any lookup, by an aggregate over all columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codebridge.functions.text import pad_code
 from codebridge.operators.joins import lookup_join, mark_membership
+from codebridge.plans.establishments import attach_scnt_activity
 from codebridge.plans.intensity import intensity_sheet
 
 # Product codes have eight digits; shorter codes lost leading zeros.
 NCM_WIDTH = 8
 # ISIC levels the intensity sheet may list, most specific first.
 INTENSITY_LOOKUP_WIDTHS = (3, 2)
+# Subheading, heading and chapter: the prefixes that product codes share with their like.
+PRODUCT_LEVELS = (6, 4, 2)
 # Rank accuracy of approximate percentiles: error at most 1/accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 
@@ -159,3 +164,58 @@ def trade_unmapped_products(trade: DataFrame, usability: DataFrame) -> DataFrame
     joined = lookup_join(per_code, usability.select("ncm", "usable"), "ncm", null_safe=False)
     reason = F.when(F.col("usable").isNull(), "unknown").when(~F.col("usable"), "no_isic")
     return joined.select("ncm", reason.alias("reason"), "n_rows", "vl_fob_total").where(F.col("reason").isNotNull())
+
+
+def product_activities(ncm_map: DataFrame, pairs: DataFrame, scnt_rows: DataFrame) -> DataFrame:
+    """``ncm, scnt_ativ, n_activities``: the distinct activities each product is made by, through its ISIC classes.
+
+    Products that lead to no activity are left out.
+    """
+    codes = pairs.select("isic", "cnae").where("isic IS NOT NULL AND cnae IS NOT NULL").distinct()
+    made_by = product_classes(ncm_map).join(codes, "isic").select("ncm", "cnae").distinct()
+    found = attach_scnt_activity(made_by, scnt_rows).where("scnt_ativ IS NOT NULL").select("ncm", "scnt_ativ").distinct()
+    return lookup_join(found, found.groupBy("ncm").agg(F.count(F.lit(1)).alias("n_activities")), "ncm")
+
+
+def trade_by_scnt_activity(trade: DataFrame, activities: DataFrame) -> DataFrame:
+    """Trade value per year, flow and national-accounts activity, adding up to the value of all distinct records.
+
+    A record's value is split equally among the activities of its product, or
+    counts under null if there are none. ``activities`` is
+    ``product_activities``. Only one row for each year, flow and product meets
+    it, so products that carry much of the trade do no harm.
+    """
+    per_product = with_product_code(distinct_records(trade)).groupBy("co_ano", "fluxo", "ncm").agg(F.sum("vl_fob").alias("value"))
+    split = lookup_join(per_product, activities, "ncm", null_safe=False)
+    part = F.col("value") / F.coalesce("n_activities", F.lit(1))
+    return split.groupBy("co_ano", "fluxo", "scnt_ativ").agg(F.sum(part).alias("vl_fob_total"))
+
+
+def product_class_votes(ncm_map: DataFrame, levels: Sequence[int] = PRODUCT_LEVELS) -> DataFrame:
+    """``prefix, isic, n_pairs, n_agree``: the class that most products of each code prefix have.
+
+    Distinct (product, class) pairs vote; of equally common classes the first
+    by code wins.
+    """
+    known = product_classes(ncm_map).where("ncm IS NOT NULL AND isic IS NOT NULL")
+    prefixes = F.explode(F.array(*[F.when(F.length("ncm") >= n, F.substring("ncm", 1, n)) for n in levels]))
+    votes = known.select("isic", prefixes.alias("prefix")).where("prefix IS NOT NULL").groupBy("prefix", "isic").agg(F.count(F.lit(1)).alias("n"))
+    winner = F.min(F.struct((-F.col("n")).alias("less"), "isic"))
+    found = votes.groupBy("prefix").agg(winner.alias("winner"), F.sum("n").alias("n_pairs"))
+    return found.select("prefix", "winner.isic", "n_pairs", (-F.col("winner.less")).alias("n_agree"))
+
+
+def product_class_suggestions(unmapped: DataFrame, votes: DataFrame, levels: Sequence[int] = PRODUCT_LEVELS) -> DataFrame:
+    """A class for each traded product without one, by vote of the products nearest to it in the product hierarchy.
+
+    The longest prefix that some classified product shares decides; the others
+    are not asked. ``prefix_len`` says how near those products are, ``n_pairs``
+    how many voted and ``n_agree`` how many for the class suggested.
+    """
+    rows = unmapped.select("ncm", "vl_fob_total")
+    for n in levels:
+        at_level = votes.select("prefix", F.struct(F.lit(n).alias("prefix_len"), "isic", "n_pairs", "n_agree").alias(f"__at{n}"))
+        rows = lookup_join(rows.withColumn("__prefix", F.substring("ncm", 1, n)), at_level, [("__prefix", "prefix")], null_safe=False)
+    nearest = rows.select("ncm", "vl_fob_total", F.coalesce(*[f"__at{n}" for n in levels]).alias("found"))
+    counts = [F.coalesce(f"found.{c}", F.lit(0)).alias(c) for c in ("n_pairs", "n_agree")]
+    return nearest.select("ncm", "vl_fob_total", "found.prefix_len", "found.isic", *counts)

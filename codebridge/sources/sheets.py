@@ -55,3 +55,16 @@ def with_named_cells(df: DataFrame, header_row: int, wanted: Mapping[str, str])
     cells = F.array(*cell_columns(df))
     named = {name: F.get(cells, (F.array_position("__slugs", slug) - 1).cast("int")) for slug, name in wanted.items()}
     return df.join(_file_headers(df, header_row), "_file").withColumns(named).drop("__slugs")
+
+
+def rows_below_header(df: DataFrame, header_row: int, wanted: Iterable[str]) -> DataFrame:
+    """Rows after ``header_row``; reading them fails if that row of a file lacks one of the ``wanted`` slugs.
+
+    The header is checked as it is passed over, so this needs no job of its own.
+    """
+    slugs = F.transform(F.array(*cell_columns(df)), slug_column)
+    missing = F.array_except(F.array(*map(F.lit, wanted)), slugs)
+    text = F.concat(F.coalesce("_file", F.lit("sheet")), F.lit(f": expected header(s) missing in row {header_row}: "), F.array_join(missing, ", "))
+    at_header = F.when(F.size(missing) > 0, F.raise_error(text).cast("boolean")).otherwise(False)
+    # One condition, so that the header can't be left out before it is checked.
+    return df.where(F.when(F.col("_row") == header_row, at_header).otherwise(F.col("_row") > header_row))

@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ocde_sheet": _strings("isic", "ocde_class"),
     "nib_sheet": _strings("cnae_subclasse", "missao", "missao_descr", "sh4"),
     "ncm_list": _strings("co_ncm", "co_unid", "co_sh6", "co_isic_classe", "no_ncm_por", "no_ncm_ing"),
+    "cnae_bridge": _strings("cnae_20", "cnae_23", "obs"),
     "establishments": T.StructType(
         [
             T.StructField("est_id", T.LongType(), True),
@@ -129,12 +130,15 @@ def trimmed(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
 
 
 class Tables:
-    """Lazily loaded inputs of one data folder, each read once per instance."""
+    """Lazily loaded inputs of one data folder, each read once per instance.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Tables given by name take the place of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, **given: DataFrame):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

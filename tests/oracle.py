@@ -17,7 +17,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parent.parent / "codebridge" / "plans"
 
 INPUT_TABLES = (
-    "cnae_long", "cnae_wide", "scnt_sheet", "isic_sheet", "ocde_sheet", "nib_sheet", "ncm_list",
+    "cnae_long", "cnae_wide", "scnt_sheet", "isic_sheet", "ocde_sheet", "nib_sheet", "ncm_list", "cnae_bridge",
     "establishments", "trade_flows",
 )
 

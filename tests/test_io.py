@@ -10,9 +10,11 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+import builders
 from codebridge.plans import classification, publish
 from codebridge.sources.delimited import read_written_text_table, write_text_table
 from codebridge.sources.tables import CLASSIFICATION_INPUTS
+from codebridge.sources.versions import listed_versions, publish_version, read_version
 from codebridge.sources.workbooks import decode_workbook, read_workbook_folder
 
 
@@ -112,11 +114,12 @@ def inputs_copy(spark, smallest, tmp_path):
 def test_batch_rerun_leaves_the_same_three_tables(spark, inputs_copy, tmp_path):
     out = str(tmp_path / "published")
     first = {r.output: r.n_rows for r in publish.run_crosswalk_batch(spark, str(inputs_copy), out).collect()}
-    vertical = sorted(spark.read.parquet(f"{out}/vertical_crosswalk").collect(), key=str)
+    vertical = sorted(publish.published_table(spark, out, "vertical_crosswalk").collect(), key=str)
     second = {r.output: r.n_rows for r in publish.run_crosswalk_batch(spark, str(inputs_copy), out).collect()}
     assert first == second and set(first) == {"vertical", "horizontal", "group_rules"}
-    assert sorted(spark.read.parquet(f"{out}/vertical_crosswalk").collect(), key=str) == vertical
-    assert spark.read.parquet(f"{out}/horizontal_crosswalk").count() == first["horizontal"]
+    for version in (None, 1, 2):
+        assert sorted(publish.published_table(spark, out, "vertical_crosswalk", version).collect(), key=str) == vertical
+    assert publish.published_table(spark, out, "horizontal_crosswalk").count() == first["horizontal"]
 
 
 def test_batch_fails_on_a_missing_column_before_writing(spark, inputs_copy, tmp_path):
@@ -154,7 +157,44 @@ def test_command_line_publish(spark, inputs_copy, tmp_path, capsys):
     main(["publish", str(inputs_copy), str(out)])
     printed = capsys.readouterr().out
     assert "vertical" in printed and "group_rules" in printed
-    assert spark.read.parquet(str(out / "intensity_rule_table")).count() > 0
+    assert publish.published_table(spark, str(out), "intensity_rule_table").count() > 0
+
+
+def test_a_stopped_publish_leaves_the_earlier_version(spark, inputs_copy, tmp_path, monkeypatch):
+    """The run fails at its last table; readers still get the three tables of the run before."""
+    out = str(tmp_path / "out")
+    publish.run_crosswalk_batch(spark, str(inputs_copy), out).collect()
+    before = {name: publish.published_table(spark, out, name).count() for _, name in publish.PUBLISHED}
+    monkeypatch.setattr(publish.crosswalk, "vertical_crosswalk", lambda *tables: tables[0].select(F.raise_error(F.lit("stopped")).alias("x")))
+    with pytest.raises(Exception, match="stopped"):
+        publish.run_crosswalk_batch(spark, str(inputs_copy), out)
+    assert {name: publish.published_table(spark, out, name).count() for _, name in publish.PUBLISHED} == before
+    assert listed_versions(spark, out).count() == 1
+
+
+def test_unused_inputs_are_checked_before_publishing(spark, inputs_copy, tmp_path):
+    path = str(inputs_copy / "ncm_list.parquet")
+    rows = spark.read.parquet(path).withColumn("co_ncm", F.col("no_ncm_por")).collect()[:5]
+    spark.createDataFrame(rows, spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="ncm_list: no row has a code of 8 digits"):
+        publish.run_crosswalk_batch(spark, str(inputs_copy), str(tmp_path / "out"))
+
+
+def test_versions_of_one_table(spark, tmp_path):
+    root = str(tmp_path / "table")
+    with pytest.raises(ValueError, match="no such version"):
+        read_version(spark, root)
+    for text in ("a", "b"):
+        publish_version(spark.createDataFrame([(text,)], "x string"), root)
+    assert [read_version(spark, root, v).first()[0] for v in (1, 2, None)] == ["a", "b", "b"]
+
+
+def test_every_reader_of_the_isic_sheet_needs_its_header(spark):
+    sheet = builders.isic_sheet(spark, [("1011", "10.11-2")])
+    assert classification.isic_cnae_pairs(sheet).count() == 1
+    moved = sheet.withColumn("_row", F.col("_row") + 1)
+    with pytest.raises(Exception, match="isic.xls: expected header"):
+        classification.isic_cnae_pairs(moved).collect()
 
 
 def test_batch_fails_on_a_moved_header_before_writing(spark, inputs_copy, tmp_path):
