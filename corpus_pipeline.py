@@ -21,7 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     if not model.weights:
         return docs
-    return toxicity.score(docs, model).where(F.col("score") < 0.5).drop("score")
+    # The score replaces a column of that name, so all columns are set aside first.
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return toxicity.score(rows, model).where(F.col("score") < 0.5).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,20 +31,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids may be missing or shared by different texts, so rows are told apart by a number of their own.
     """
-    numbered = stage(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    texts = numbered.select(F.col("row_number").alias("doc_id"), "text")
-    groups = simhash.near_duplicates(texts, shingle_words=4, max_distance=4)
-    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(numbered.select("row_number", "doc_id"), "row_number")
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
-    kept = members.groupBy("component_id").agg(least.alias("least")).select("least.row_number")
-    return numbered.join(kept, "row_number", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number"))
+    rows = stage(rows, "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "document.text"), shingle_words=4, max_distance=4)
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "document.doc_id"), "number")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number"))
+    kept = members.groupBy("component_id").agg(least.alias("least")).select("least.number")
+    return rows.join(kept, "number", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mixed = source_mixing.mix(docs, weights=(5, 2, 1), share=1.5, most_epochs=2)
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("times")))
-    return mixed.select(*docs.columns, copies.alias("copy")).drop("copy")
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
+    mixed = source_mixing.mix(rows, weights=(5, 2, 1), share=1.5, most_epochs=2)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
