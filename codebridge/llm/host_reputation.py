@@ -127,7 +127,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], most_bad: float =
     made = ("host", "path", "rule", "verdict", "share", "least_share")
     reputations = stage(host_reputations(pages).select("host", "share", "least_share"), "host-reputations")
     parts = pages.drop(*made).withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    ruled = parts.join(reputations, "host").withColumn("ruled", fitting_rule(F.col("host"), F.col("path"), rules))
+    ruled = parts.join(reputations, "host").withColumn("verdict", fitting_rule(F.col("host"), F.col("path"), rules))
     earned = F.when(F.col("least_share") > most_bad, "block").otherwise("allow")
-    ruled = ruled.withColumns({"rule": F.col("ruled.rule"), "verdict": F.coalesce("ruled.verdict", earned)})
+    ruled = ruled.withColumns({"rule": F.col("verdict.rule"), "verdict": F.coalesce("verdict.verdict", earned)})
     return ruled.select(*pages.drop(*made).columns, *made)

@@ -18,9 +18,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codebridge.functions.text import WHITESPACE_CHARS
+
 # How the vocabulary's makers split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINES = r"[^\n]*\n|[^\n]+"
+# Splitting remembers every character of white space, which takes too much memory for very long stretches.
+LONG_SPACE = re.compile(f"[{WHITESPACE_CHARS}]{{10000,}}")
 
 
 class SpanEncoder:
@@ -30,11 +34,20 @@ class SpanEncoder:
         with open(ranks_file, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
     def __call__(self, text: str) -> np.ndarray:
-        return np.cumsum(self.lengths[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        parts, start = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # White space is one piece, but for its last character, which belongs to the word after it.
+            end = space.end() - (space.end() < len(text))
+            parts += [self.encoding.encode_to_numpy(text[start : space.start()], disallowed_special=())]
+            parts += [self.unsplit.encode_to_numpy(text[space.start() : end], disallowed_special=())]
+            start = end
+        parts.append(self.encoding.encode_to_numpy(text[start:], disallowed_special=()))
+        return np.cumsum(self.lengths[np.concatenate(parts)])
 
 
 def count_by_section(token_ends: np.ndarray, section_ends: np.ndarray, crossing: str) -> tuple[np.ndarray, np.ndarray]:

@@ -7,9 +7,11 @@ divided by its quality weight, documents are taken in the order of their keys,
 and a running sum of words stops at the target.
 
 The order within a source is never sorted in one task. Keys fall into bins of
-about ``BIN_ROWS`` documents; bins are summed first, and documents are summed
-within their bin. The outcome for a source is one cut-off key, so documents
-are marked as taken without moving their texts.
+about ``BIN_ROWS`` documents, whatever their quality weights; bins are summed
+first, and documents are summed within their bin. The outcome for a source is
+one cut-off key, so documents are marked as taken without moving their texts.
+Equal rows draw equal keys and are counted as one; if the cut-off falls on
+them, each copy is taken or left by a draw of its own.
 """
 
 from __future__ import annotations
@@ -36,11 +38,17 @@ def clean_share(text: Column, words: Column) -> Column:
     return F.greatest(F.lit(0.05), 1 - marred / F.greatest(words, F.lit(1)))
 
 
-def _with_draw(docs: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``size`` and ``key``; equal rows draw equal keys in every run."""
-    uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return sized.withColumn("key", -F.log(uniform) / clean_share(F.col("text"), F.col("size")))
+def _uniform(*columns: str | Column) -> Column:
+    """A number between 0 and 1 that depends on the columns alone."""
+    return (F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+
+
+def _draw(quality: Column | None, seed: int) -> Column:
+    """A document's ``size``, quality ``weight`` and ``key``, the same in every run."""
+    size = word_count(F.col("text"))
+    weight = clean_share(F.col("text"), size) if quality is None else quality.cast("double")
+    weight = F.when((weight > 0) & (weight < float("inf")), weight).otherwise(1e-9)
+    return F.struct(size.alias("size"), weight.alias("weight"), (-F.log(_uniform("doc_id", "text", F.lit(seed))) / weight).alias("key"))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_epochs: float) -> DataFrame:
@@ -65,28 +73,51 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.withColumn("target", F.least("most", level * F.col("weight"))).select("source", "source_size", "target")
 
 
+def _share_below(key: str, levels: str) -> Column:
+    """The part of a source's documents expected to draw a smaller key, given how common each quality weight is."""
+    part = F.aggregate(levels, F.lit(0.0), lambda sum_, x: sum_ + x["part"] * (1 - F.exp(-x["weight"] * F.col(key))))
+    return F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0))
+
+
 def _cut_offs(drawn: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source the complete epochs and the key up to which one more copy is taken."""
+    """``source, source_size, target, epochs, last_key, last_part`` of each source.
+
+    After the complete epochs, documents with keys below ``last_key`` are taken
+    once more, and the part ``last_part`` of the copies that have this key.
+    """
     epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int")
-    wanted = stage(
-        targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")),
-        "mixing-targets",
-    )
-    bins = F.ceil(F.col("n_docs") / BIN_ROWS)
-    binned = drawn.join(wanted, drawn.source.eqNullSafe(wanted.source)).select(
-        wanted.source, "n_docs", "rest", "size", "key", F.floor((1 - F.exp(-F.col("key"))) * bins).alias("bin")
+    wanted = targets.withColumn("epochs", epochs)
+    wanted = stage(wanted.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "mixing-targets")
+    # Weights are rounded to a few levels, which only bends the bins a little.
+    level = F.exp(F.round(F.log("weight") * 4) / 4)
+    levels = drawn.groupBy("source", level.alias("weight")).agg(F.count("*").alias("n"))
+    levels = levels.groupBy("source").agg(F.sum("n").alias("n_docs"), F.collect_list(F.struct("weight", "n")).alias("levels"))
+    parts = F.transform("levels", lambda x: F.struct(x["weight"].alias("weight"), (x["n"] / F.col("n_docs")).alias("part")))
+    levels = stage(levels.select(F.col("source").alias("s"), F.ceil(F.col("n_docs") / BIN_ROWS).alias("bins"), parts.alias("levels")), "mixing-levels")
+    binned = drawn.join(levels, F.col("source").eqNullSafe(F.col("s"))).select(
+        "source", "key", "size", "copies", F.floor(_share_below("key", "levels") * F.col("bins")).alias("bin")
     )
-    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("words"))
+    words = F.col("size") * F.col("copies")
+    bins = binned.groupBy("source", "bin").agg(F.sum(words).alias("words"))
     lower = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select("source", "bin", F.coalesce(F.sum("words").over(lower), F.lit(0)).alias("before"))
-    bins = stage(bins, "mixing-bins").withColumnsRenamed({"source": "s", "bin": "b"})
-    within = Window.partitionBy("source", "bin").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
+    bins = bins.select(F.col("source").alias("s"), F.col("bin").alias("b"), F.coalesce(F.sum("words").over(lower), F.lit(0)).alias("before"))
+    bins = stage(bins.join(wanted.select(F.col("source").alias("t"), "rest"), F.col("s").eqNullSafe(F.col("t"))).drop("t"), "mixing-bins")
+    within = Window.partitionBy("source", "bin").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
     summed = binned.join(bins, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("b")))
-    # A document is taken if more than half of it lies within the target.
-    fits = F.col("before") + F.sum("size").over(within) - F.col("size") / 2 <= F.col("rest")
-    last = summed.select("source", F.when(fits, F.col("key")).alias("key")).groupBy("source").agg(F.max("key").alias("last_key"))
-    last = last.withColumnRenamed("source", "s")
-    return stage(wanted.join(last, wanted.source.eqNullSafe(last.s), "left").drop("s", "rest", "n_docs"), "mixing-cut-offs")
+    left = F.col("rest") - (F.col("before") + F.sum(words).over(within) - words)
+    # A copy is taken if more than half of it lies within the target.
+    fitting = F.when(F.col("size") > 0, F.floor(left / F.col("size") + 0.5)).when(left >= 0, F.col("copies")).otherwise(0)
+    taken = summed.where("rest > 0").select("source", "key", (F.least(fitting, F.col("copies")) / F.col("copies")).alias("part"))
+    last = taken.where("part > 0").groupBy(F.col("source").alias("s")).agg(F.max(F.struct("key", "part")).alias("last"))
+    found = wanted.join(last, wanted.source.eqNullSafe(last.s), "left")
+    return stage(found.select("source", "source_size", "target", "epochs", F.col("last.key").alias("last_key"), F.col("last.part").alias("last_part")), "mixing-cut-offs")
+
+
+def _free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from all columns."""
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
 
 
 def mix(
@@ -95,23 +126,35 @@ def mix(
     share: float = 1.5,
     most_epochs: float = 2,
     seed: int = 42,
+    quality: Column | None = None,
 ) -> DataFrame:
     """Add ``size, source_size, target, times`` to every row of ``docs`` (``doc_id, text, source``).
 
     ``times`` says how often the mix takes the document: the source's complete
-    epochs, plus one if it is drawn for the rest. Null and blank texts have
-    size 0 and may be taken. A null source is a source of its own. Repeated
-    rows draw the same key and are taken or left together. Columns of these
-    names in ``docs`` are replaced; others are kept.
+    epochs, plus one if it is drawn for the rest. ``quality`` is each
+    document's weight in that draw, by default the share of its words without
+    symbols; rows where it is null or not positive come last. Null and blank
+    texts have size 0 and may be taken. A null source is a source of its own.
+    Of repeated rows at the end of the draw, about as many are taken as the
+    target leaves room for. Columns of these names in ``docs`` are replaced;
+    others are kept, whatever their names.
     """
     made = ("size", "source_size", "target", "times")
-    docs = docs.drop(*(c for c in docs.columns if c.lower() in (*made, "key", "epochs", "last_key", "mix_source")))
-    drawn = stage(_with_draw(docs.select("doc_id", "text", "source"), seed).select("source", "size", "key"), "mixing-draws")
-    sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    sizes = stage(sizes, "source-sizes")
-    targets = source_targets(sizes.drop("n_docs"), weights, share, most_epochs).withColumnRenamed("source", "s")
-    targets = targets.join(sizes.select("source", "n_docs"), F.col("s").eqNullSafe(F.col("source"))).drop("s")
-    cut_offs = _cut_offs(drawn, targets).withColumnRenamed("source", "mix_source")
-    marked = _with_draw(docs, seed).join(cut_offs, F.col("source").eqNullSafe(F.col("mix_source")))
-    times = F.col("epochs") + F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("int")
-    return marked.withColumn("times", times).select(*docs.columns, *made)
+    draw = _draw(quality, seed)
+    named = docs.withColumn(drawn_name := _free_name(docs, "mixing_draw"), draw)
+    drawn = named.select("source", f"{drawn_name}.*").groupBy("source", "key", "size", "weight").agg(F.count("*").alias("copies"))
+    drawn = stage(drawn, "mixing-draws")
+    sizes = stage(drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size")), "source-sizes")
+    cut_offs = _cut_offs(drawn, source_targets(sizes, weights, share, most_epochs))
+    cut_name = _free_name(named, "mixing_cut")
+    cuts = cut_offs.select(F.struct(*cut_offs.columns).alias(cut_name))
+    kept = [c for c in docs.columns if c.lower() not in made]
+    marked = named.select(*kept, drawn_name).join(cuts, F.col("source").eqNullSafe(F.col(f"{cut_name}.source")))
+    key, last = F.col(f"{drawn_name}.key"), F.col(f"{cut_name}.last_key")
+    # Only copies may be taken in part; they need a number each to be told apart.
+    some = _uniform(F.monotonically_increasing_id(), F.lit(seed)) < F.col(f"{cut_name}.last_part")
+    once_more = F.coalesce((key < last) | ((key == last) & some), F.lit(False)).cast("int")
+    return marked.select(
+        *kept, F.col(f"{drawn_name}.size").alias("size"), *[F.col(f"{cut_name}.{c}").alias(c) for c in ("source_size", "target")],
+        (F.col(f"{cut_name}.epochs") + once_more).alias("times"),
+    )

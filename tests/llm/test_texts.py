@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from codebridge.llm import section_tokens, sequence_packing, simhash, source_mixing, toxicity
@@ -115,6 +116,58 @@ def test_mix_meets_targets(spark):
     assert source_mixing.mix(docs.where("false")).count() == 0
 
 
+def _targets(sizes: dict, weights=(5, 2, 1), share=1.5, most=2.0) -> dict:
+    """Each source's target, level by level: whoever is above the limit gets just that, and the others share the rest."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    capped = {}
+    while True:
+        left = share * sum(sizes.values()) - sum(capped.values())
+        free = [s for s in order if s not in capped]
+        targets = capped | {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        above = {s: most * sizes[s] for s in free if targets[s] > most * sizes[s] + 1e-9}
+        if not above:
+            return targets
+        capped |= above
+
+
+def test_mix_keeps_columns_and_recomputed_targets(spark):
+    """Columns named like the operator's own notions survive, whatever the mix does with them."""
+    draw = random.Random(9)
+    names = ("key", "epochs", "last_key", "mix_source", "copies", "weight", "mixing_draw", "bin")
+    rows = [(i, "w " * draw.randint(0, 40), draw.choice(["a", "b", "b", "c", "d", None]), *names) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mixed = source_mixing.mix(docs).collect()
+    assert all(r[n] == n for r in mixed for n in names)
+    sizes = defaultdict(int)
+    for r in mixed:
+        sizes[r["source"]] += r["size"]
+    assert {r["source"]: pytest.approx(r["target"]) for r in mixed} == _targets(sizes)
+
+
+def test_mix_meets_its_target_among_copies_and_empty_texts(spark):
+    rows = [(0, "w " * 40, "a")] * 600 + [(i, "{ = " * 20 if i % 3 else "w " * 30, "a") for i in range(600)]
+    rows += [(i, "", "b") for i in range(50)] + [(60, "x y", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mixing.mix(docs, weights=(1,), share=0.6).where("source = 'a'").toPandas()
+    assert abs((mixed["times"] * mixed["size"]).sum() - mixed["target"][0]) < 0.05 * mixed["target"][0]
+    assert source_mixing.mix(docs, share=2).where("times > 2").count() == 0
+
+
+def test_mix_takes_the_quality_its_caller_gives(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, "a", float(i % 2)) for i in range(400)], "doc_id long, text string, source string, worth double")
+    taken = source_mixing.mix(docs, share=0.5, quality=F.col("worth")).where("times = 1").collect()
+    assert len(taken) == 200 and all(r["worth"] == 1 for r in taken)
+
+
+def test_bins_stay_even_whatever_the_quality(spark):
+    drawn = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, 1.0).otherwise(0.05).alias("weight"), F.rand(3).alias("u"))
+    levels = F.array(*[F.struct(F.lit(w).alias("weight"), F.lit(p).alias("part")) for w, p in ((1.0, 0.1), (0.05, 0.9))])
+    keys = drawn.select((-F.log("u") / F.col("weight")).alias("key"), levels.alias("levels"))
+    bins = keys.groupBy(F.floor(source_mixing._share_below("key", "levels") * 10)).count().collect()
+    assert len(bins) == 10 and all(1700 < r["count"] < 2300 for r in bins)
+
+
 @pytest.mark.parametrize("crossing", ["first", "last"])
 def test_section_tokens_follow_the_rule(docs, crossing):
     """Sections of three characters cut through many tokens."""
@@ -134,6 +187,15 @@ def test_section_tokens_follow_the_rule(docs, crossing):
             assert {s: n for s, n in counts[doc_id].items() if n} == want
 
 
+def test_very_long_white_space(spark):
+    """White space that the tokenizer's own way of splitting can't hold in memory."""
+    texts = ["a" + " " * 2_000_000, "\n" * 2_000_000 + "b", "x" + " \n\t\u00a0" * 500_000 + " y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(f"{BYTE_BPE}.json")
+    found = section_tokens.token_counts(docs, f"{BYTE_BPE}.tiktoken", sections="(?s).+").select("doc_id", "tokens").collect()
+    assert dict(map(tuple, found)) == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_sections_must_cover_the_text(docs):
     with pytest.raises(Exception, match="leave out part"):
         section_tokens.token_counts(docs, f"{BYTE_BPE}.tiktoken", sections="a").collect()
