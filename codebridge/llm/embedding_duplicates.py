@@ -28,7 +28,8 @@ from codebridge.llm.vectors import unit_rows, usable
 ANCHORS = 1024
 SEED = 42
 # Spreads allowed for: of pairs right at the limit, 1 in 400 fails to meet at one
-# of its two homes, and 1 in 30,000 is ruled out by its estimate.
+# of its two homes, and 1 in 30,000 is ruled out by its estimate there. A pair is
+# lost only if that happens at both.
 MEETING_SPREADS, ESTIMATE_SPREADS = 3.5, 4.0
 
 
@@ -56,6 +57,12 @@ def may_link(turned: np.ndarray, codes: np.ndarray, factors: np.ndarray, least_c
     return estimate >= (least_cosine - ESTIMATE_SPREADS * error - 1e-5).astype(np.float32)
 
 
+def visited(near: np.ndarray, dims: int, least_cosine: float) -> np.ndarray:
+    """Which anchors each vector visits, given its cosines with all of them."""
+    reach = MEETING_SPREADS * np.sqrt((1 - least_cosine**2) / dims)
+    return near >= near.max(axis=1, keepdims=True) - np.float32(reach)
+
+
 def _send(distinct: DataFrame, least_cosine: float) -> DataFrame:
     """Each vector's code at every anchor it visits; the full vector only at its home."""
 
@@ -63,14 +70,13 @@ def _send(distinct: DataFrame, least_cosine: float) -> DataFrame:
         for frame in frames:
             for dims, part in frame.groupby(frame["embedding"].str.len()):
                 turn, directions = rotation(dims), anchor_directions(dims).T
-                reach = MEETING_SPREADS * np.sqrt((1 - least_cosine**2) / dims)
                 for i in range(0, len(part), 1024):
                     rows = part.iloc[i : i + 1024]
                     units = unit_rows(rows["embedding"])
                     codes, factors = encode(units @ turn)
                     near = units.astype(np.float32) @ directions
                     home = near.argmax(axis=1)
-                    row, anchor = np.nonzero(near >= near.max(axis=1, keepdims=True) - np.float32(reach))
+                    row, anchor = np.nonzero(visited(near, dims, least_cosine))
                     at_home = anchor == home[row]
                     vectors = rows["embedding"].to_numpy()[row]
                     vectors[~at_home] = None
@@ -102,18 +108,30 @@ def _compare(sent: DataFrame, distinct: DataFrame, least_cosine: float, tile_row
         return tile.loc[kept, ["anchor", "i", "j", "chunk", "vec_id", "at_home"]]
 
     def exact(tile: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, chunk = (tile[c].to_numpy() for c in ("vec_id", "copies", "chunk"))
-        units, homes = unit_rows(tile["embedding"]), np.flatnonzero(tile["at_home"])
+        ids, copies, chunk, at_home = (tile[c].to_numpy() for c in ("vec_id", "copies", "chunk", "at_home"))
+        units, homes = unit_rows(tile["embedding"]), np.flatnonzero(at_home)
+        dims = units.shape[1]
+        turned, near = units @ rotation(dims), units.astype(np.float32) @ anchor_directions(dims).T
+        codes, factors = encode(turned)
         close = np.empty((len(homes), len(tile)), bool)
+        counts = np.zeros(len(tile), np.int64)
         for i in range(0, len(homes), 256):
-            close[i : i + 256] = units[homes[i : i + 256]] @ units.T >= least_cosine
-        close[np.arange(len(homes)), homes] = True
+            part = homes[i : i + 256]
+            linked = units[part] @ units.T >= least_cosine
+            linked[np.arange(len(part)), part] = True
+            close[i : i + 256] = linked
+            linked = linked & may_link(turned[part], codes, factors, least_cosine) | linked & at_home
+            linked[np.arange(len(part)), part] = False
+            if tile["i"].iloc[0] != tile["j"].iloc[0]:  # pairs within a chunk are counted in its own tile
+                linked &= chunk[part, None] != chunk
+            counts[part] += linked @ copies
+            # A visitor counts its links at its own home. Those that are not found there count here for both.
+            there = visited(near[part], dims, least_cosine)[:, near.argmax(axis=1)]
+            there &= may_link(turned, codes[part], factors[part], least_cosine).T
+            counts += copies[part] @ (linked & ~there & ~at_home)
         node, root = tile_groups(close)
-        if tile["i"].iloc[0] != tile["j"].iloc[0]:  # pairs within a chunk are counted in its own tile
-            close &= chunk[homes, None] != chunk
-        close[np.arange(len(homes)), homes] = False
-        counts = pd.DataFrame({"vec_id": ids[homes], "linked_to": ids[homes], "n_links": close @ copies})
-        return pd.concat([counts, pd.DataFrame({"vec_id": ids[node], "linked_to": ids[root], "n_links": 0})])
+        counted = pd.DataFrame({"vec_id": ids, "linked_to": ids, "n_links": counts})
+        return pd.concat([counted[counts > 0], pd.DataFrame({"vec_id": ids[node], "linked_to": ids[root], "n_links": 0})])
 
     few = by_tile(sent, "vec_id", tile_rows).applyInPandas(
         survivors, "anchor long, i int, j int, chunk int, vec_id long, at_home boolean"

@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+import operator
+import re
+from collections.abc import Callable, Mapping
+from decimal import Decimal
 from typing import Any
 
 import pandas as pd
@@ -23,36 +26,99 @@ from pyspark.sql import functions as F
 
 from codebridge.llm.staging import stage
 
-TYPES = {
-    "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float),
+# Keywords of JSON Schema that are checked, and those that only describe.
+CHECKED = {
+    "type", "enum", "const", "required", "properties", "additionalProperties", "items", "minItems", "maxItems", "uniqueItems",
+    "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength", "maxLength", "pattern", "anyOf", "allOf",
+}
+DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated"}
+TYPES: dict[str, Callable[[Any], bool]] = {
+    "object": lambda v: isinstance(v, dict),
+    "array": lambda v: isinstance(v, list),
+    "string": lambda v: isinstance(v, str),
+    "boolean": lambda v: isinstance(v, bool),
+    "null": lambda v: v is None,
+    "number": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
+    "integer": lambda v: not isinstance(v, bool) and (isinstance(v, int) or isinstance(v, float) and v.is_integer()),
+}
+# What each limit applies to, what it measures there, and how that compares.
+LIMITS: dict[str, tuple[str, Callable[[Any], Any], Callable[[Any, Any], bool]]] = {
+    "minimum": ("number", float, operator.ge),
+    "maximum": ("number", float, operator.le),
+    "exclusiveMinimum": ("number", float, operator.gt),
+    "exclusiveMaximum": ("number", float, operator.lt),
+    "minLength": ("string", len, operator.ge),
+    "maxLength": ("string", len, operator.le),
+    "minItems": ("array", len, operator.ge),
+    "maxItems": ("array", len, operator.le),
 }
 
 
-def schema_error(value: Any, schema: Mapping, at: str = "arguments") -> str | None:
-    """The first way in which a value breaks a JSON schema, or null.
+def check_schema(schema: Any, at: str = "schema") -> None:
+    """Raise for a schema with a keyword or type that ``schema_error`` does not check."""
+    if isinstance(schema, bool):
+        return
+    if unknown := set(schema) - CHECKED - DESCRIBING:
+        raise ValueError(f"{at}: {', '.join(sorted(unknown))} not supported")
+    if wrong := set(_kinds(schema)) - set(TYPES):
+        raise ValueError(f"{at}: no type {', '.join(sorted(wrong))}")
+    re.compile(schema.get("pattern", ""))
+    for name, part in schema.get("properties", {}).items():
+        check_schema(part, f"{at}.{name}")
+    for keyword in ("additionalProperties", "items"):
+        check_schema(schema.get(keyword, True), f"{at}.{keyword}")
+    for keyword in ("anyOf", "allOf"):
+        for part in schema.get(keyword, ()):
+            check_schema(part, f"{at}.{keyword}")
 
-    Knows ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``
-    (true or false) and ``items``.
-    """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+
+def _kinds(schema: Mapping) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _comparable(value: Any) -> Any:
+    """A value that equals another only if both are the same JSON: true is not 1, but 1.0 is."""
+    if isinstance(value, dict):
+        return frozenset((name, _comparable(part)) for name, part in value.items())
+    if isinstance(value, list):
+        return tuple(map(_comparable, value))
+    return (type(value), value) if isinstance(value, bool) else value
+
+
+def schema_error(value: Any, schema: Any, at: str = "arguments") -> str | None:
+    """The first way in which a value breaks a JSON schema, or null. ``check_schema`` says which schemas are understood."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    kinds = _kinds(schema)
+    if kinds and not any(TYPES[kind](value) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    allowed = schema.get("enum", [schema["const"]] if "const" in schema else None)
+    if allowed is not None and _comparable(value) not in map(_comparable, allowed):
         return f"{at}: not one of the allowed values"
+    if schema.get("anyOf") and all(schema_error(value, part, at) for part in schema["anyOf"]):
+        return f"{at}: fits none of the schemas allowed"
+    parts = [(value, part, at) for part in schema.get("allOf", ())]
+    for keyword, (kind, measure, holds) in LIMITS.items():
+        if keyword in schema and TYPES[kind](value) and not holds(measure(value), schema[keyword]):
+            return f"{at}: breaks {keyword} {schema[keyword]}"
+    if "multipleOf" in schema and TYPES["number"](value) and Decimal(str(value)) % Decimal(str(schema["multipleOf"])):
+        return f"{at}: no multiple of {schema['multipleOf']}"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return f"{at}: does not match {schema['pattern']}"
     if isinstance(value, dict):
-        fields = schema.get("properties", {})
         for name in schema.get("required", ()):
             if name not in value:
                 return f"{at}: {name} is missing"
-        for name, part in value.items():
-            if name not in fields and not schema.get("additionalProperties", True):
-                return f"{at}: {name} is unknown"
-            if error := schema_error(part, fields.get(name, {}), f"{at}.{name}"):
-                return error
+        fields, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        if others is False and (unknown := next((name for name in value if name not in fields), None)) is not None:
+            return f"{at}: {unknown} is unknown"
+        parts += [(part, fields.get(name, others), f"{at}.{name}") for name, part in value.items()]
     if isinstance(value, list):
-        errors = (schema_error(part, schema.get("items", {}), f"{at}[{i}]") for i, part in enumerate(value))
-        return next((e for e in errors if e), None)
-    return None
+        if schema.get("uniqueItems") and len(set(map(_comparable, value))) < len(value):
+            return f"{at}: repeated items"
+        parts += [(part, schema.get("items", True), f"{at}[{i}]") for i, part in enumerate(value)]
+    return next((error for part in parts if (error := schema_error(*part))), None)
 
 
 def parse_strictly(text: str) -> Any:
@@ -104,7 +170,7 @@ def link(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -
 
     ``calls`` has ``call_id, parent_id, conv_id, turn, name, arguments`` and
     ``results`` has ``call_id, conv_id, turn, content``; ``schemas`` maps tools
-    to JSON schemas. ``status`` is ``linked``, ``no_result`` or ``no_call``, or
+    to JSON schemas; one that uses an unsupported keyword is an error. ``status`` is ``linked``, ``no_result`` or ``no_call``, or
     ``repeated_call`` or ``repeated_result``: of calls or results that share
     conversation and id, the one with the earliest turn is linked, and the
     others get a row each. Rows without a conversation count as one.
@@ -112,8 +178,10 @@ def link(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -
     unknown tool, arguments that are no JSON or break the schema, or a chain of
     parents that leads back to the call. Rows without an id can't be linked and
     are returned one by one. A parent that isn't among the conversation's calls
-    is ignored.
+    is ignored, and so are other columns.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     asked = with_repeats(calls, ["parent_id", "name", "arguments"], "tool-calls")
     known = asked.where("call_id IS NOT NULL")
     parents = known.where("NOT repeated").select(F.col("conv_id").alias("up_conv"), F.col("call_id").alias("up_id"), F.col("number").alias("up"))
@@ -124,9 +192,11 @@ def link(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -
     answered = with_repeats(results, ["content"], "tool-results").drop("number").withColumn("answered", F.lit(True))
     answered = answered.withColumnsRenamed({"call_id": "answer_id", "conv_id": "answer_conv", "turn": "answer_turn"})
     to_call = F.col("conv_id").eqNullSafe(F.col("answer_conv")) & (F.col("call_id") == F.col("answer_id"))
-    linked = asked.where("NOT repeated").join(answered.where("NOT repeated").drop("repeated"), to_call, "full")
-    for rows in (asked, answered):
-        linked = linked.unionByName(rows.where("repeated"), allowMissingColumns=True)
+    single = answered.where("NOT repeated AND answer_id IS NOT NULL").drop("repeated")
+    linked = asked.where("NOT repeated AND call_id IS NOT NULL").join(single, to_call, "full")
+    # Rows without an id, of which there may be very many, stay out of the join.
+    for rows, own_id in ((asked, "call_id"), (answered, "answer_id")):
+        linked = linked.unionByName(rows.where(f"repeated OR {own_id} IS NULL"), allowMissingColumns=True)
 
     @F.pandas_udf("error string, json string")
     def written(ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.DataFrame:

@@ -149,3 +149,24 @@ def test_call_ids_that_restart_in_each_conversation(spark):
         (3, 1, "call_0", "no_result", 0, written("call_0", 3, None)),
         (4, 2, "call_0", "no_call", None, None),
     ]
+
+
+@pytest.mark.parametrize(("value", "schema", "fits"), [
+    (None, {"type": ["integer", "null"]}, True), ("1", {"type": ["integer", "null"]}, False), (2.0, {"type": "integer"}, True), (True, {"type": "integer"}, False),
+    (True, {"enum": [1]}, False), (1.0, {"enum": [1]}, True), ([True], {"const": [1]}, False), ({"a": 1}, {"const": {"a": 1}}, True),
+    (1, {"minimum": 5}, False), (5, {"minimum": 5, "exclusiveMaximum": 6}, True), (6, {"exclusiveMaximum": 6}, False), ("x", {"minimum": 5}, True),
+    ("abc", {"maxLength": 2}, False), ("abc", {"pattern": "^b"}, False), ([1, 1.0], {"uniqueItems": True}, False), ([1], {"minItems": 2}, False),
+    (0.3, {"multipleOf": 0.1}, True), (0.35, {"multipleOf": 0.1}, False),
+    ({"a": 1, "b": "x"}, {"properties": {"a": {}}, "additionalProperties": {"type": "integer"}}, False), ({"b": 2}, {"additionalProperties": {"type": "integer"}}, True),
+    ({"b": 2}, {"additionalProperties": False}, False), ({}, {"required": ["a"]}, False), ([1, "x"], {"items": {"type": "integer"}}, False),
+    (3, {"anyOf": [{"type": "string"}, {"maximum": 2}]}, False), (3, {"allOf": [{"minimum": 2}, {"maximum": 2}]}, False), (3, {"title": "a number"}, True),
+])
+def test_values_against_schemas(value, schema, fits):
+    tool_calls.check_schema(schema)
+    assert (tool_calls.schema_error(value, schema) is None) == fits
+
+
+@pytest.mark.parametrize("schema", [{"$ref": "#/x"}, {"type": "date"}, {"properties": {"a": {"format": "uri"}}}, {"items": {"oneOf": []}}])
+def test_schemas_that_are_not_understood_are_refused(spark, schema):
+    with pytest.raises(ValueError, match="tool"):
+        tool_calls.link(spark.createDataFrame([], CALLS), spark.createDataFrame([], "call_id string, conv_id long, turn long, content string"), {"tool": schema})

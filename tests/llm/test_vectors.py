@@ -64,3 +64,19 @@ def test_linked_vectors_equal_brute_force(spark, tile_rows):
 
 def test_linked_vectors_of_an_empty_table(spark):
     assert embedding_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_links_at_the_limit_count_for_both_vectors(spark):
+    """Made-up pairs of 64 dimensions with cosines just above the limit, where many meet at one home only."""
+    rng = np.random.default_rng(3)
+    first, other = (rng.normal(size=(4000, 64)) for _ in range(2))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.96, (4000, 1))
+    second = cosine * first + np.sqrt(1 - cosine**2) * other
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    found = embedding_duplicates.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()}
+    assert all(links[i] == links[i + 4000] and links[i][0] == 1 or links[i][0] == links[i + 4000][0] == 0 for i in range(4000))
+    assert sum(links[i][0] for i in range(4000)) >= 0.995 * 4000
