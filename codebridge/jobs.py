@@ -30,7 +30,9 @@ from codebridge.plans import (
     labels,
     proximity,
     publish,
+    statistics,
     trade,
+    trade_analysis,
 )
 from codebridge.plans.derived import Built
 from codebridge.sources.sinks import QUARANTINED, read_outcome, write_split, write_table
@@ -359,6 +361,12 @@ def activity_group_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
     return proximity.activity_group_proximity(b.current_of("cnae_fiscal", "cnae_secundaria"), b.t.cnae_wide)
 
 
+def establishment_statistics_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    b = Built(spark, base_dir)
+    table = statistics.establishment_statistics(b.current_of("cnae_fiscal", "uf", "municipio", "situacao"), b.t.cnae_wide)
+    return _published(spark, table, "establishment_statistics_table", out_dir)
+
+
 # Trade --------------------------------------------------------------------------
 
 
@@ -407,6 +415,17 @@ def trade_by_scnt_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return trade.trade_by_scnt_activity(b.t.trade_flows, b.small("product_activities"))
 
 
+def trade_balanced_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    active = trade_analysis.active_by_state_activity(b.current_of("cnae_fiscal", "uf", "situacao"), b.small("scnt_activities"))
+    return trade_analysis.trade_balanced_by_state(b.t.trade_flows, b.small("product_activities"), active)
+
+
+def trade_price_volume_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return trade_analysis.trade_price_volume_index(b.t.trade_flows, b.small("product_intensity"))
+
+
 def product_class_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     unmapped = trade.trade_unmapped_products(b.t.trade_flows, b.small("product_usability"))
