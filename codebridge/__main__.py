@@ -13,6 +13,7 @@ import argparse
 
 from codebridge.plans import publish
 from codebridge.session import build_session
+from codebridge.workspace import without_leftovers
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -23,11 +24,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    if args.command == "publish":
-        publish.run_crosswalk_batch(spark, args.inputs_dir, args.out_dir).show(truncate=False)
-    else:
-        for name, path in publish.export_text_tables(spark, args.inputs_dir, args.out_dir).items():
-            print(f"{name}\t{path}")
+    with without_leftovers(spark):
+        if args.command == "publish":
+            publish.run_crosswalk_batch(spark, args.inputs_dir, args.out_dir).show(truncate=False)
+        else:
+            for name, path in publish.export_text_tables(spark, args.inputs_dir, args.out_dir).items():
+                print(f"{name}\t{path}")
 
 
 if __name__ == "__main__":

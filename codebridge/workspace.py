@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Temporary folders given to local sessions that name no checkpoint folder.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Folders handed out by this process, in order.
+_MADE: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,4 +40,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/codebridge/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.append(f"{checkpoint_root(spark)}/codebridge/{label}-{uuid.uuid4().hex[:12]}")
+    return _MADE[-1]
+
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that jobs started within this block made under the checkpoint folder.
+
+    Results read from there must have been used by its end; what a job
+    published to a folder of its caller's stays.
+    """
+    before = len(_MADE)
+    try:
+        yield
+    finally:
+        for folder in _MADE[before:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _MADE[before:]

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders
+from codebridge import jobs
 from codebridge.plans import classification, publish
 from codebridge.sources.delimited import read_written_text_table, write_text_table
 from codebridge.sources.tables import CLASSIFICATION_INPUTS
 from codebridge.sources.versions import listed_versions, publish_version, read_version
 from codebridge.sources.workbooks import decode_workbook, read_workbook_folder
+from codebridge.workspace import new_run_folder, without_leftovers
 
 
 def test_text_export_round_trip_keeps_nulls_blanks_and_padding(spark, tmp_path):
@@ -180,6 +182,19 @@ def test_unused_inputs_are_checked_before_publishing(spark, inputs_copy, tmp_pat
         publish.run_crosswalk_batch(spark, str(inputs_copy), str(tmp_path / "out"))
 
 
+def test_staged_tables_go_and_results_stay(spark, inputs_copy, tmp_path):
+    earlier = new_run_folder(spark, "earlier")
+    spark.range(3).write.parquet(earlier)
+    with without_leftovers(spark):
+        made = jobs.vertical_crosswalk(spark, str(inputs_copy), str(tmp_path / "out")).count()
+        staged = new_run_folder(spark, "staged")
+        spark.range(3).write.parquet(staged)
+    assert read_version(spark, str(tmp_path / "out")).count() == made
+    assert spark.read.parquet(earlier).count() == 3
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(staged)
+
+
 def test_versions_of_one_table(spark, tmp_path):
     root = str(tmp_path / "table")
     with pytest.raises(ValueError, match="no such version"):
