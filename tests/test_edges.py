@@ -28,6 +28,7 @@ from codebridge.operators import (
 )
 from codebridge.plans import classification, establishments, intensity
 from codebridge.plans.classification import PLUS_SEPARATOR
+from codebridge.sources.versions import read_version
 
 
 def values(df, col=0):
@@ -188,7 +189,7 @@ def test_wide_hierarchy_keeps_added_columns(spark, tmp_path):
     row = jobs.horizontal_crosswalk(spark, str(tmp_path), f"{tmp_path}/out").first()
     assert (row.cnae_grupo, row.vigencia) == ("101", "2024")
     jobs.horizontal_crosswalk(spark, str(tmp_path), f"{tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+    assert read_version(spark, f"{tmp_path}/out").count() == 1
 
 
 def test_fold_accents_beyond_portuguese(spark):
