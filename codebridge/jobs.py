@@ -22,6 +22,7 @@ from codebridge.operators.positional import assert_unique_slugs
 from codebridge.plans import (
     checks,
     classification,
+    complexity,
     crosswalk,
     editions,
     establishments,
@@ -356,11 +357,21 @@ def active_establishments_by_month(spark: SparkSession, base_dir: str) -> DataFr
     return history.active_by_month(b.t.establishments, b.small("rule_classes"))
 
 
+def establishment_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return history.survival_by_age(b.t.establishments, b.small("rule_classes"))
+
+
 def activity_group_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return proximity.activity_group_proximity(b.current_of("cnae_fiscal", "cnae_secundaria"), b.t.cnae_wide)
 
 
+def municipality_complexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    return complexity.municipality_complexity(b.current_of("cnae_fiscal", "municipio", "situacao"), b.t.cnae_wide)
+
+
 def establishment_statistics_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     b = Built(spark, base_dir)
     table = statistics.establishment_statistics(b.current_of("cnae_fiscal", "uf", "municipio", "situacao"), b.t.cnae_wide)
@@ -421,6 +432,12 @@ def trade_balanced_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return trade_analysis.trade_balanced_by_state(b.t.trade_flows, b.small("product_activities"), active)
 
 
+def trade_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Built(spark, base_dir)
+    current = b.current_of("cnae_fiscal", "uf", "municipio", "situacao")
+    return trade_analysis.trade_by_municipality(b.t.trade_flows, b.small("product_makers"), current)
+
+
 def trade_price_volume_index(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Built(spark, base_dir)
     return trade_analysis.trade_price_volume_index(b.t.trade_flows, b.small("product_intensity"))

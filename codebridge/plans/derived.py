@@ -130,6 +130,10 @@ class Built:
     def product_activities(self) -> DataFrame:
         return self._get("product_activities", lambda: trade.product_activities(self.ncm_map, self.pairs, self.scnt_rows))
 
+    @property
+    def product_makers(self) -> DataFrame:
+        return self._get("product_makers", lambda: trade.product_makers(self.ncm_map, self.pairs))
+
     @property
     def product_votes(self) -> DataFrame:
         return self._get("product_votes", lambda: trade.product_class_votes(self.ncm_map))

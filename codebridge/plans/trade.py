@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from codebridge.functions.text import pad_code
 from codebridge.operators.joins import lookup_join, mark_membership
-from codebridge.plans.establishments import attach_scnt_activity
+from codebridge.plans.establishments import CLASS_WITH_CHECK, attach_scnt_activity
 from codebridge.plans.intensity import intensity_sheet
 
 # Product codes have eight digits; shorter codes lost leading zeros.
@@ -177,6 +177,12 @@ def product_activities(ncm_map: DataFrame, pairs: DataFrame, scnt_rows: DataFram
     return lookup_join(found, found.groupBy("ncm").agg(F.count(F.lit(1)).alias("n_activities")), "ncm")
 
 
+def product_makers(ncm_map: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``ncm, classe5``: the activity classes, check digit included, that share an ISIC class with each product."""
+    codes = pairs.where(F.length("cnae") == CLASS_WITH_CHECK).select("isic", F.col("cnae").alias("classe5"))
+    return product_classes(ncm_map).join(codes, "isic").select("ncm", "classe5").where("ncm IS NOT NULL").distinct()
+
+
 def trade_by_scnt_activity(trade: DataFrame, activities: DataFrame) -> DataFrame:
     """Trade value per year, flow and national-accounts activity, adding up to the value of all distinct records.
 

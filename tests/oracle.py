@@ -1,8 +1,9 @@
 """Comparing a Spark result with the DuckDB statement of the same query.
 
 Both sides are turned into multisets of plain Python tuples: timestamps in
-UTC without zone, lists as tuples, floats rounded. Row order is ignored
-unless a query's result defines one.
+UTC without zone, lists as tuples, floats rounded (large ones to ten digits, as sums of
+parts depend on their order). Row order is ignored unless a query's result
+defines one.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        if math.isnan(v):
+            return None
+        return round(v, 9) if abs(v) < 10 else float(f"{v:.10g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

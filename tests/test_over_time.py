@@ -76,6 +76,23 @@ def test_a_change_of_group_moves_an_establishment(spark, classes):
     )
 
 
+def test_survival_counts_establishments_only_while_observed(spark, classes):
+    """Ages are days since the opening, which is moved back for each establishment."""
+    lives = [
+        (1, 0, "ATIVA", 100), (1, 20, "BAIXADA", 100), (1, 25, "ATIVA", 100),  # seen from 100 to 120 and closed; what follows does not matter
+        (2, 0, "ATIVA", 110), (2, 40, "ATIVA", 110),  # seen from 110 to 150, still open
+        (3, 5, "ATIVA", 110), (3, 15, "BAIXADA", 110), (3, 15, "BAIXADA", 110),  # seen from 115 to 125 and closed; repeated
+        (4, 10, "BAIXADA", 110),  # closed when first seen
+        (5, 0, "SUSPENSA", 120),  # enters at 120, so it is not at risk at that age; seen until 160
+    ]
+    records = registry(spark, *[(est, day, status, "1011", None) for est, day, status, _ in lives])
+    before = F.create_map(*[F.lit(v) for pair in {est: days for est, _, _, days in lives}.items() for v in pair])
+    records = records.withColumn("data_inicio", F.col("data_inicio") - F.make_dt_interval(before[F.col("est_id").cast("int")]))
+    found = {(r["ocde_class"], r["age_days"]): tuple(r)[2:] for r in history.survival_by_age(records, classes).collect()}
+    expected = {120: (3, 1, pytest.approx(2 / 3)), 125: (3, 1, pytest.approx(4 / 9))}
+    assert found == {(c, age): row for c in ("Alta", "Média") for age, row in expected.items()}
+
+
 def test_groups_held_together(spark):
     wide = builders.wide(spark, [("C", "10", "101"), ("C", "10", "102"), ("C", "20", "201")])
     records = registry(

@@ -51,6 +51,17 @@ def test_balanced_trade_of_two_states(spark):
     assert a * d / (b * c) == pytest.approx(4 * 2 / (1 * 1))  # as with the weights
 
 
+def test_trade_divided_among_the_makers_of_a_state(spark):
+    makers = spark.createDataFrame([("00000001", "10112"), ("00000001", "10120"), ("00000002", "10120")], "ncm string, classe5 string")
+    current = registry(
+        spark, ("1011-2/01", "SP", "a", "ATIVA"), ("10120", "SP", "a", "ATIVA"), ("10120", "SP", "b", "ATIVA"), ("10120", "SP", "b", "BAIXADA"),
+        ("1012", "SP", "c", "ATIVA"), ("10120", "RJ", "d", "ATIVA"),
+    )
+    records = flows(spark, (2024, "1", "SP", 1, 90), (2024, "1", "SP", 1, 90), (2024, "2", "SP", 1, 10), (2024, "3", "SP", 1, 7), (2024, "1", "MG", 1, 5))
+    found = {(r["uf"], r["municipio"]): r["vl_fob_total"] for r in trade_analysis.trade_by_municipality(records, makers, current).collect()}
+    assert found == {("SP", "a"): 65, ("SP", "b"): 35, ("SP", None): 7, ("MG", None): 5}
+
+
 def test_prices_and_volumes(spark):
     intensities = spark.createDataFrame([("00000001", "1", "Alta"), ("00000001", "2", "Alta"), ("00000002", "1", "Alta")], "ncm string, isic string, ocde_class string")
     records = flows(
