@@ -1,9 +1,9 @@
 """Comparing a Spark result with the DuckDB statement of the same query.
 
 Both sides are turned into multisets of plain Python tuples: timestamps in
-UTC without zone, lists as tuples, floats rounded (large ones to ten digits, as sums of
-parts depend on their order). Row order is ignored unless a query's result
-defines one.
+UTC without zone, lists as tuples, floats rounded. Rows left over are paired and may differ
+by the rounding error of large sums. Row order is ignored unless a query's
+result defines one.
 """
 
 from __future__ import annotations
@@ -34,9 +34,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9) if abs(v) < 10 else float(f"{v:.10g}")
+        return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -60,10 +58,17 @@ def duckdb_rows(base_dir: str, sql: str):
     return cols, rel.fetchall()
 
 
+def _alike(row, other) -> bool:
+    return all(
+        math.isclose(x, y, rel_tol=1e-12, abs_tol=1.5e-9) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(row, other, strict=True)
+    )
+
+
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     a, b = normalise(spark_rows), normalise(duck_rows)
+    left, right = (sorted(rest.elements(), key=repr) for rest in (a - b, b - a))
+    if len(left) == len(right) and all(_alike(*pair) for pair in zip(left, right)):
+        return ""
     only_spark = list((a - b).elements())[:limit]
     only_duck = list((b - a).elements())[:limit]
-    if not only_spark and not only_duck:
-        return ""
     return f"spark-only {sum((a - b).values())}: {only_spark}\nsql-only {sum((b - a).values())}: {only_duck}"
