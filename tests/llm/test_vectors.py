@@ -48,6 +48,16 @@ def test_nearest_with_few_or_no_candidates(spark):
     assert nearest_vectors.nearest(few.where("false"), "vec_id = 0").collect() == []
 
 
+@pytest.mark.parametrize("block_rows", [8192, 2])
+def test_vectors_that_share_an_id(spark, block_rows):
+    rows = [(0, [1.0, 0.0], None), (0, [0.0, 1.0], None), (1, [1.0, 0.1], None), (1, [0.1, 1.0], None), (1, [0.1, 1.0], "again"), (2, [-1.0, -1.0], None)]
+    found = nearest_vectors.nearest(spark.createDataFrame(rows, SCHEMA), "vec_id = 0", k=2, block_rows=block_rows).collect()
+    answers = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        answers.setdefault(r["query_hash"], []).append((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 3)))
+    assert list(answers.values()) == [[(0, 1, 1, 0.995), (0, 2, 1, 0.1)]] * 2
+
+
 @pytest.mark.parametrize("tile_rows", [8192, 16])
 def test_linked_vectors_equal_brute_force(spark, tile_rows):
     rows = _rows()
