@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading them back.
 
 The same pages always give the same files, on any cluster. Records are sorted
-by id and cut into shards at fixed amounts of payload. One task writes each
+by id and digest and cut into shards at fixed amounts of payload. One task writes each
 shard, rolling to a new file when the compressed size reaches a limit. HTTP and
 WARC headers, dates and digests are made anew from the payload. A payload that
 occurs more than once is stored with its smallest id; the others revisit it.
@@ -40,16 +40,17 @@ READ_BYTES = 1 << 20
 NO_ID = -(1 << 63)  # sorts null ids first
 
 
-def record_name(record_id: int | None, digest: str) -> str:
-    return f"<urn:page:{'' if record_id is None else record_id}:sha1:{digest}>"
+def record_name(record_id: int | None, digest: str, copy: int = 0) -> str:
+    """A name of its own for each record; ``copy`` counts those equal in id and payload."""
+    return f"<urn:page:{'' if record_id is None else record_id}:{copy}:sha1:{digest}>"
 
 
-def record(record_id: int | None, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None) -> bytes:
-    """One compressed record; without ``payload`` it revisits the record ``refers_to``."""
+def record(record_id: int | None, copy: int, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None) -> bytes:
+    """One compressed record; without ``payload`` it revisits the first record of the id ``refers_to``."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload or b"")
     kind = "response" if payload is not None else "revisit"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_name(record_id, digest)}", f"WARC-Date: {DATE}"]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_name(record_id, digest, copy)}", f"WARC-Date: {DATE}"]
     if url is not None:  # white space and control characters would break the header
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if payload is None:
@@ -66,9 +67,14 @@ def _gzip(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def _shard_starts(sizes: DataFrame, shard_bytes: int | None) -> list[int]:
-    """First id of each shard after the first: where the payload bytes in order of id pass another shard's worth."""
-    ordered = stage(spread_by_range(sizes, "id").withColumn("part", F.spark_partition_id()), "record-sizes")
+def place(record_id: str, digest: str) -> Column:
+    """Text of fixed length that sorts by id, then digest."""
+    return F.concat(F.lpad(F.hex(F.col(record_id).bitwiseXOR(F.lit(NO_ID))), 16, "0"), digest)
+
+
+def _shard_starts(sizes: DataFrame, shard_bytes: int | None) -> list[str]:
+    """First place of each shard after the first: where the payload bytes in order of place pass another shard's worth."""
+    ordered = stage(spread_by_range(sizes, "place").withColumn("part", F.spark_partition_id()), "record-sizes")
     parts = ordered.groupBy("part").agg(F.sum("bytes").alias("bytes"))
     # One row for each partition.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,10 +82,10 @@ def _shard_starts(sizes: DataFrame, shard_bytes: int | None) -> list[int]:
     if shard_bytes is None:
         total = sizes.agg(F.sum("bytes")).first()[0] or 0
         shard_bytes = min(max(total // 1000, SHARD_BYTES[0]), SHARD_BYTES[1])
-    within = Window.partitionBy("part").orderBy("id").rangeBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("part").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     upto = F.col("before") + F.sum("bytes").over(within)
-    shards = ordered.join(parts, "part").select("id", F.floor(upto / shard_bytes).alias("shard"))
-    return sorted(row["id"] for row in shards.where("shard > 0").groupBy("shard").agg(F.min("id").alias("id")).collect())
+    shards = ordered.join(parts, "part").select("place", F.floor(upto / shard_bytes).alias("shard"))
+    return sorted(row["place"] for row in shards.where("shard > 0").groupBy("shard").agg(F.min("place").alias("place")).collect())
 
 
 def spread_by_range(df: DataFrame, *keys: str | Column) -> DataFrame:
@@ -92,15 +98,16 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
     Of records with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id is a response and the others revisit it; smaller ones
     are all responses. A null html is an empty payload. Repeated rows get a
-    record each. Records without an id come first and are referred to only by
-    others without one. An empty table gives an empty archive. Files are at most one record longer
-    than ``file_bytes``.
+    record each, under names of their own; one task writes those equal in id and
+    payload. Records without an id come first and are referred to only by others
+    without one. Other columns are ignored. An empty table gives an empty
+    archive. Files are at most one record longer than ``file_bytes``.
     """
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     records = pages.select(F.coalesce("id", F.lit(NO_ID)).alias("id"), "url", payload.alias("payload"))
     records = records.withColumn("digest", F.sha1("payload"))
     slim = stage(records.select("id", "digest", F.length("payload").alias("bytes")), "record-digests")
-    starts = np.array(_shard_starts(slim.select("id", "bytes"), shard_bytes), np.int64)
+    starts = np.array(_shard_starts(slim.select(place("id", "digest").alias("place"), "bytes"), shard_bytes), object)
 
     # The marks travel with the records and are sorted before them, so payloads are shuffled once.
     repeated = slim.where(F.col("bytes") >= least_revisit).groupBy("digest")
@@ -111,11 +118,11 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
     marks = marks.select("id", F.lit(None).alias("url"), F.lit(None).alias("payload"), "digest", "first_id")
 
     @F.pandas_udf("int")
-    def shard_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, ids.to_numpy(np.int64), "right"))
+    def shard_of(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, places.to_numpy(object), "right"))
 
     # Records have a first_id too, unused: pandas would turn a column with nulls into floats and round large ids.
-    together = records.withColumn("first_id", F.lit(NO_ID)).unionByName(marks).withColumn("shard", shard_of("id"))
+    together = records.withColumn("first_id", F.lit(NO_ID)).unionByName(marks).withColumn("shard", shard_of(place("id", "digest")))
     dealt = together.repartitionByRange(len(starts) + 1, "shard")
     in_order = dealt.sortWithinPartitions("shard", "id", "digest", F.col("payload").isNotNull(), "url")
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
@@ -124,7 +131,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
         store, root = fs.FileSystem.from_uri(temporary)
         attempt = uuid.uuid4().hex
         store.create_dir(f"{root}/{attempt}")
-        out, at, rows, mark, stored = None, (-1, 0), [], None, None
+        out, at, rows, mark, stored, last, copy = None, (-1, 0), [], None, None, None, 0
         for frame in frames:
             for record_id, url, payload, hexed, first_id, shard in frame.itertuples(index=False):
                 if payload is None:
@@ -139,9 +146,11 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
                     rows.append([*at, f"{attempt}/{name}", name, 0, 0])
                 revisits = mark is not None and mark[:2] == (record_id, hexed) and (mark[2] != record_id or stored == mark)
                 stored = mark
+                copy = copy + 1 if last == (record_id, hexed) else 0
+                last = (record_id, hexed)
                 digest = base64.b32encode(bytes.fromhex(hexed)).decode()
                 own, first = (None if i == NO_ID else i for i in (record_id, mark[2] if revisits else NO_ID))
-                data = record(own, url, digest, len(payload), None if revisits else bytes(payload), first)
+                data = record(own, copy, url, digest, len(payload), None if revisits else bytes(payload), first)
                 out.write(data)
                 rows[-1][-2:] = [rows[-1][-2] + 1, rows[-1][-1] + len(data)]
         if out is not None:
@@ -161,6 +170,9 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
 
     committed = spread(manifest, "file").mapInPandas(commit, MANIFEST).drop("written")
     committed.write.parquet(f"{folder}/manifest")
+    store, root = fs.FileSystem.from_uri(temporary)
+    if store.get_file_info(root).type == fs.FileType.Directory:
+        store.delete_dir(root)  # made above; holds only what repeated tasks left
     return pages.sparkSession.read.schema(committed.schema).parquet(f"{folder}/manifest")
 
 

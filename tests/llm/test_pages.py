@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -50,6 +52,19 @@ def test_archive_round_trip(spark, tmp_path, least_revisit):
     assert all(Path(tmp_path, "a", n).read_bytes() == Path(tmp_path, "b", n).read_bytes() for n in names)
 
 
+def test_every_record_has_its_own_name(spark, tmp_path):
+    """Also repeated rows and rows without an id, which are spread over shards like others."""
+    rows = PAGES + [(None, "u", f"page {i}") for i in range(50)]
+    manifest = warc_archive.write_archive(spark.createDataFrame(rows, "id long, url string, html string"), f"{tmp_path}/a", shard_bytes=100)
+    heads = [gzip.decompress(p.read_bytes()) for p in Path(tmp_path, "a").glob("*.gz")]
+    names, referred = (re.findall(field + rb": (<[^>]*>)", b"".join(heads)) for field in (rb"WARC-Record-ID", rb"WARC-Refers-To"))
+    assert len(set(names)) == len(names) == len(rows)
+    revisits = re.findall(rb"WARC-Type: revisit\r\nWARC-Record-ID: (<[^>]*>)", b"".join(heads))
+    assert len(revisits) == len(referred) == 5 and set(referred) <= set(names) - set(revisits)
+    assert manifest.where("shard > 0").count() > 3
+    assert not list(Path(tmp_path, "a").glob("_temporary*"))
+
+
 def test_archive_keeps_large_ids(spark, tmp_path):
     """Ids that double precision can't hold."""
     first = (1 << 62) + 1
