@@ -23,8 +23,6 @@ from codebridge.llm.staging import stage
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Second-level names under which registries sell domains, as in co.uk.
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
-# Words in host names that give away advertising, gambling, drugs, adult sites and spam.
-TELLING_NAMES = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def url_host(url: Column) -> Column:
@@ -63,14 +61,6 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return fitting
 
 
-def is_bad_page(url: Column, html: Column) -> Column:
-    """Label for a page: bad if its host has a telling name or symbols mar a tenth of its words."""
-    text = F.regexp_replace(html, r"(?s)<(script|style).*?</\1>|<[^>]*>", " ")
-    marred = 10 * F.regexp_count(text, F.lit(r"[#$%&*|]{2,}")) > F.regexp_count(text, F.lit(r"\S+"))
-    named = url_host(url).rlike(rf"(^|[.-])({'|'.join(TELLING_NAMES)})([.-]|$)")
-    return named | F.coalesce(marred, F.lit(False))
-
-
 def _strength(groups: DataFrame) -> float:
     """How many pages a prior is worth, from how far groups (``n, bad, prior``) stray from it."""
     chance = F.col("n") * F.col("prior") * (1 - F.col("prior"))

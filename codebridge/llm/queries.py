@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from codebridge.llm import (
     embedding_duplicates,
-    host_reputation,
     language_id,
     nearest_vectors,
     section_tokens,
@@ -26,8 +25,6 @@ from codebridge.llm import (
 )
 from codebridge.workspace import new_run_folder
 
-URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -59,13 +56,6 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     return sequence_packing.pack(_table(spark, base_dir, "documents"), file, capacity=4096, end_id=1)
 
 
-def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The verdict on every page's url, by rule or by its host's reputation."""
-    bad = host_reputation.is_bad_page(F.col("url"), F.col("html"))
-    pages = _table(spark, base_dir, "pages").select("page_id", "url", bad.alias("bad"))
-    return host_reputation.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "share", "least_share")
-
-
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back from them."""
     pages, folder = _table(spark, base_dir, "pages"), new_run_folder(spark, "archive")

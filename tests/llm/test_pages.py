@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import math
 import re
 from pathlib import Path
 
@@ -108,7 +109,42 @@ def test_hosts_lean_on_their_domain(spark):
     assert verdicts["bad.fair.com"][0] == "block" and verdicts["good.fair.com"][0] == "allow"
     assert verdicts["new.fair.com"][1] < verdicts["new.foul.co.uk"][1]
     assert verdicts["mute.foul.co.uk"][1] > 0.5
-    assert judged.count() == len(rows) and judged.where("false").count() == 0
+    assert judged.count() == len(rows)
+    assert host_reputation.judge(spark.createDataFrame([], "url string, bad boolean"), []).count() == 0
+
+
+def _shrunk(groups, priors):
+    """Posterior parameters of (pages, bad ones) by name, in plain Python."""
+    beyond = scale = 0.0
+    for name, (n, bad) in groups.items():
+        p = priors[name]
+        beyond += (bad - n * p) ** 2 - n * p * (1 - p)
+        scale += n * p * (1 - p) * (n - 1)
+    strength = 1 / min(max(beyond / (scale or 1), 0.001), 0.5) - 1
+    return {k: (bad + strength * priors[k], n - bad + strength * (1 - priors[k])) for k, (n, bad) in groups.items()}
+
+
+def test_reputations_equal_a_plain_recomputation(spark):
+    hosts = {"a.x.com": (30, 20), "b.x.com": (5, 0), "y.com": (200, 3), "c.z.org": (1, 1), "d.z.org": (12, 11), "w.org": (0, 0)}
+    domain = {h: ".".join(h.split(".")[-2:]) for h in hosts}
+
+    def totals(key):
+        return {k: tuple(map(sum, zip(*(c for h, c in hosts.items() if key(h) == k)))) for k in {key(h) for h in hosts}}
+
+    n, bad = map(sum, zip(*hosts.values()))
+    suffixes = totals(lambda h: h[-3:])
+    suffix = {k: a / (a + b) for k, (a, b) in _shrunk(suffixes, dict.fromkeys(suffixes, (bad + 0.5) / (n + 10))).items()}
+    domains = totals(domain.get)
+    share = {k: a / (a + b) for k, (a, b) in _shrunk(domains, {d: suffix[d[-3:]] for d in domains}).items()}
+    expected = _shrunk(hosts, {h: share[domain[h]] for h in hosts})
+
+    rows = [(f"http://{h}/", i < bad) for h, (n, bad) in hosts.items() for i in range(n)] + [("http://w.org/", None)]
+    found = host_reputation.host_reputations(spark.createDataFrame(rows, "url string, bad boolean")).collect()
+    assert {r["host"] for r in found} == set(hosts)
+    for r in found:
+        a, b = expected[r["host"]]
+        odds = math.log(a / b) - 1.645 * math.sqrt(1 / a + 1 / b)
+        assert (r["share"], r["least_share"]) == (pytest.approx(a / (a + b)), pytest.approx(1 / (1 + math.exp(-odds))))
 
 
 SCHEMAS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"], "additionalProperties": False}}
